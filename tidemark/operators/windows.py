@@ -38,9 +38,12 @@ def windowed_count(
     count_col: str = "cnt",
     end_col: str = "window_end",
     not_before: str | Column | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
     """Rows per key and window: ``keys + [window_end, cnt]``.
 
+    With ``weight``, each row counts that many times (pre-counted rows).
+
     ``slide=None`` gives tumbling windows. ``not_before``, a timestamp column,
     excludes a row from every window ending at or before it; it expresses
     lateness rules such as "a row does not count in windows that had closed
@@ -51,10 +54,11 @@ def windowed_count(
     if size_us <= 0 or slide_us <= 0 or size_us % slide_us:
         raise ValueError("size must be a positive multiple of slide")
     us = micros(ts)
+    tally = F.count(F.lit(1)) if weight is None else F.sum(weight)
     if slide_us == size_us and not_before is None:
         out = df.groupBy(
             *keys, (floor_to(us, size_us) + F.lit(size_us)).alias("_end")
-        ).agg(F.count(F.lit(1)).alias(count_col))
+        ).agg(tally.alias(count_col))
         return out.select(
             *keys, F.timestamp_micros("_end").alias(end_col), count_col
         )
@@ -72,7 +76,7 @@ def windowed_count(
             F.greatest(first_start, first_allowed)
         )
     panes = df.groupBy(*keys, pane.alias("_pane"), first_start.alias("_first")).agg(
-        F.count(F.lit(1)).alias("_n")
+        tally.alias("_n")
     )
     # Each pane adds its count to the window ends first_end, first_end + slide,
     # ..., last_end: a +n step at first_end and a -n step one slide after

@@ -43,6 +43,12 @@ QUARANTINE_LINES_SQL = (
 )
 
 
+BEHAVIOR_LOG_MERGE_SQL = """
+SELECT DISTINCT seq, user_id, item_id, category_id, behavior, make_timestamp(epoch_s * 1000000) AS ts
+FROM behavior_log
+"""
+
+
 def csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw(spark, data_dir, "csv_lines")
 

@@ -1,19 +1,22 @@
 """Windowed counts, rankings and visitor counts on streams.
 
-Sliding windows on a stream: each event's window ends are spelled out into a
-timestamp column and the count is grouped by it. The watermark is set on that
-column with a delay of the window size plus the allowed disorder, so a window
-is final exactly when event time passes its end, and Spark evicts its state.
+Windows are taken on the watermarked event time, so a window is final exactly
+when event time passes its end and Spark evicts its state then. Fine sliding
+windows (1 hour every 5 s) keep only panes in state instead; see
+``pane_sliding_counts``.
 """
 
 from __future__ import annotations
 
+from math import gcd
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.hashing import bitmap_offset
 from tidemark.functions.time import duration_micros, event_time, floor_to, micros
 from tidemark.operators.ranking import top_n
+from tidemark.operators.windows import windowed_count
 from tidemark.sources import sinks
 from tidemark.sources.access import parse_access_log, requests
 from tidemark.sources.tables import read_table_stream
@@ -21,18 +24,6 @@ from tidemark.streaming.dedup import drop_redeliveries
 from tidemark.streaming.runner import Output, run, run_batches
 
 
-def window_ends(ts: str | Column, size: str, slide: str) -> Column:
-    """Ends of the epoch-aligned sliding windows ``[start, start + size)`` holding ``ts``."""
-    size_us, slide_us = duration_micros(size), duration_micros(slide)
-    us = micros(ts)
-    first_start = floor_to(us - F.lit(size_us), slide_us) + F.lit(slide_us)
-    last_start = floor_to(us, slide_us)
-    return F.transform(
-        F.sequence(first_start + F.lit(size_us), last_start + F.lit(size_us), F.lit(slide_us)),
-        lambda e: F.timestamp_micros(e),
-    )
-
-
 def sliding_count_stream(
     stream: DataFrame,
     keys: list[str],
@@ -59,6 +50,115 @@ def _spark_duration(value: str) -> str:
     return f"{duration_micros(value)} microseconds"
 
 
+def pane_sliding_counts(
+    stream: DataFrame,
+    keys: list[str],
+    out: Output,
+    ts: str = "ts",
+    seq: str = "seq",
+    size: str = "1 hour",
+    slide: str = "5 seconds",
+    delay: str = "1 second",
+) -> DataFrame:
+    """Sliding counts per key on a stream whose state holds panes, not windows.
+
+    With 720 windows per event, keeping every window in state multiplies it
+    by 720. Here the streaming aggregation keeps one entry per (key, pane),
+    holding the set of record ids of the pane (so redelivered copies count
+    once) and its newest event time; a pane is evicted once event time passes
+    it. Every micro-batch then
+
+    1. stores the panes it updated, keyed by its batch id;
+    2. advances its own record of the newest event time, hence of the
+       watermark, kept per batch id;
+    3. emits the windows that became final, ending after the previous
+       watermark and at or before the new one, counted from the stored panes
+       of the last window length by ``operators.windows.windowed_count``.
+
+    A window is final once the watermark passes its end, since later events
+    for it are late and dropped. All writes are keyed by batch id, so a
+    replayed batch changes nothing. Output: ``keys, window_end, cnt``.
+    """
+    size_us, slide_us = duration_micros(size), duration_micros(slide)
+    pane_us = gcd(size_us, slide_us)
+    delay_us = duration_micros(delay)
+    panes_path, marks_path = out.table("panes"), out.table("marks")
+    hour_us = 3_600_000_000
+    w = F.window(ts, f"{pane_us} microseconds")
+    panes = (
+        stream.withWatermark(ts, delay)
+        .groupBy(*keys, w.alias("_w"))
+        .agg(F.size(F.collect_set(seq)).alias("n"), F.max(ts).alias("newest"))
+        .select(*keys, F.col("_w.start").alias("pane_start"), "n", "newest")
+    )
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        newest = batch.agg(F.max("newest")).first()[0]
+        prev = _marks_before(session, marks_path, batch_id)
+        prev_newest, emitted_to = prev if prev else (None, None)
+        if newest is not None and (prev_newest is None or newest > prev_newest):
+            prev_newest = newest
+        if prev_newest is None:
+            return
+        mark_us = _micros(prev_newest) - delay_us
+        (
+            batch.withColumn("pane_hour", F.floor(F.unix_micros("pane_start") / F.lit(hour_us)))
+            .withColumn("batch_id", F.lit(batch_id).cast("long"))
+            .drop("newest")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("pane_hour", "batch_id")
+            .parquet(panes_path)
+        )
+        session.createDataFrame(
+            [(batch_id, prev_newest, mark_us)], "batch_id long, newest timestamp, mark_us long"
+        ).write.mode("overwrite").parquet(f"{marks_path}/batch_id={batch_id}")
+        if emitted_to is not None and mark_us <= emitted_to:
+            return
+        stored = session.read.parquet(panes_path).where(F.col("batch_id") <= batch_id)
+        if emitted_to is not None:
+            first_hour = (emitted_to - size_us) // hour_us
+            stored = stored.where(F.col("pane_hour") >= first_hour).where(
+                F.unix_micros("pane_start") >= F.lit(emitted_to - size_us)
+            )
+        latest = stored.groupBy(*keys, "pane_start").agg(F.max_by("n", "batch_id").alias("n"))
+        counts = windowed_count(latest, keys, "pane_start", size, slide, weight="n")
+        end_us = F.unix_micros("window_end")
+        final = counts.where(end_us <= F.lit(mark_us))
+        if emitted_to is not None:
+            final = final.where(end_us > F.lit(emitted_to))
+        final.write.mode("overwrite").parquet(f"{out.result}/batch_id={batch_id}")
+
+    run_batches(panes, handle, out.checkpoint(), "update")
+    return _read_batches(spark_of(stream), out.result, [*keys, "window_end", "cnt"])
+
+
+def spark_of(df: DataFrame) -> SparkSession:
+    return df.sparkSession
+
+
+def _micros(ts) -> int:
+    import datetime as dt
+
+    if ts.tzinfo is None:
+        ts = ts.replace(tzinfo=dt.timezone.utc)
+    delta = ts - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    return (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
+
+
+def _marks_before(session: SparkSession, path: str, batch_id: int):
+    """The newest event time and emitted watermark recorded by earlier batches."""
+    try:
+        marks = session.read.parquet(path).where(F.col("batch_id") < batch_id)
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err):
+            return None
+        raise
+    row = marks.orderBy(F.col("batch_id").desc()).select("newest", "mark_us").first()
+    return None if row is None else (row[0], row[1])
+
+
 def _events(spark: SparkSession, source: str, table: str, files_per_batch, epoch="epoch_s", unit="s"):
     s = read_table_stream(spark, source, table, files_per_batch)
     return s.withColumn("ts", event_time(epoch, unit))
@@ -140,21 +240,16 @@ def ad_clicks_by_province_stream(
     spark: SparkSession, source: str, out: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Sliding hourly ad clicks per province, every 5 s, each window emitted once final."""
-    o = Output(out)
-    c = drop_redeliveries(_events(spark, source, "ad_clicks", files_per_batch).select("seq", "province", "ts"))
-    run(sliding_count_stream(c, ["province"]), o.result, o.checkpoint())
-    return spark.read.parquet(o.result).select("province", "window_end", "cnt")
+    c = _events(spark, source, "ad_clicks", files_per_batch).select("seq", "province", "ts")
+    return pane_sliding_counts(c, ["province"], Output(out))
 
 
 def channel_behavior_counts_stream(
     spark: SparkSession, source: str, out: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Sliding hourly marketing actions per channel and behaviour, on event time."""
-    o = Output(out)
     e = _events(spark, source, "market_events", files_per_batch, "epoch_ms", "ms")
-    e = drop_redeliveries(e.select("seq", "channel", "behavior", "ts"))
-    run(sliding_count_stream(e, ["channel", "behavior"]), o.result, o.checkpoint())
-    return spark.read.parquet(o.result).select("channel", "behavior", "window_end", "cnt")
+    return pane_sliding_counts(e.select("seq", "channel", "behavior", "ts"), ["channel", "behavior"], Output(out))
 
 
 def hot_urls_stream(

@@ -16,7 +16,7 @@ from tidemark.functions.time import duration_micros, event_time
 from tidemark.operators.logins import is_failure
 from tidemark.sources.tables import BEHAVIOR_LOG, read_table_stream
 from tidemark.streaming import stateful
-from tidemark.streaming.aggregates import sliding_count_stream
+from tidemark.streaming.aggregates import pane_sliding_counts
 from tidemark.streaming.dedup import drop_redeliveries
 from tidemark.streaming.runner import Output, run, run_batches
 
@@ -170,14 +170,12 @@ def capped_ad_clicks_stream(spark: SparkSession, source: str, out: str, files_pe
     c = _events(spark, source, "ad_clicks", files_per_batch, delay)
     numbered = stateful.number_clicks_stream(c, max_clicks)
     run(numbered, o.table("numbered"), o.checkpoint("numbered"), partition_by=["kind"])
-    schema = numbered.schema
     passed = (
-        spark.readStream.schema(schema).parquet(o.table("numbered"))
+        spark.readStream.schema(numbered.schema).parquet(o.table("numbered"))
         .where(F.col("kind") == "click")
-        .withWatermark("ts", delay)
+        .select("seq", "province", "ts")
     )
-    run(sliding_count_stream(passed, ["province"]), o.result, o.checkpoint("counts"))
-    return spark.read.parquet(o.result).select("province", "window_end", "cnt")
+    return pane_sliding_counts(passed, ["province"], Output(o.table("counted")), delay=delay)
 
 
 def blacklist_warnings(spark: SparkSession, out: str) -> DataFrame:

@@ -51,8 +51,8 @@ def windowed_count(
     """
     size_us = duration_micros(size)
     slide_us = size_us if slide is None else duration_micros(slide)
-    if size_us <= 0 or slide_us <= 0 or size_us % slide_us:
-        raise ValueError("size must be a positive multiple of slide")
+    if size_us <= 0 or slide_us <= 0:
+        raise ValueError("size and slide must be positive")
     us = micros(ts)
     tally = F.count(F.lit(1)) if weight is None else F.sum(weight)
     if slide_us == size_us and not_before is None:

@@ -1,11 +1,13 @@
 """Per-group Python over sorted partitions, for scans the built-in operators cannot express.
 
-``applyInPandas`` pays a fixed cost per group, which dominates when there are
-many small groups. ``map_sorted_groups`` instead hash-partitions by the group
-key, sorts within each partition and streams the partition through
-``mapInPandas``: each Arrow batch is cut at group boundaries, the function
-runs on every complete group, and the unfinished last group is carried into
-the next batch. Memory stays at one batch plus one group.
+``applyInPandas`` pays a fixed cost per group (a pandas frame in, a pandas
+frame out), which dominates when there are many small groups.
+``map_sorted_groups`` instead hash-partitions by the group key, sorts within
+each partition and streams the partition through ``mapInPandas``: each Arrow
+batch is cut at group boundaries, the function runs on numpy slices of every
+complete group and returns plain tuples, and one output frame is built per
+batch. The unfinished last group is carried into the next batch, so memory
+stays at one batch plus one group.
 """
 
 from __future__ import annotations
@@ -15,35 +17,67 @@ from collections.abc import Callable, Iterator
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql.types import (
+    BooleanType,
+    ByteType,
+    IntegerType,
+    LongType,
+    ShortType,
+    StructType,
+)
 
 # The per-group loop runs in executor Python workers; ship this module's code
 # with the task so it runs where the package is not installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_NULLABLE_DTYPES = {
+    LongType: "Int64",
+    IntegerType: "Int32",
+    ShortType: "Int16",
+    ByteType: "Int8",
+    BooleanType: "boolean",
+}
 
-def _groups(batches, group_cols: list[str], fn):
+
+def _frame(rows: list[tuple], names: list[str], dtypes: list[str | None]):
+    """Rows as a pandas frame whose integer columns keep nulls and exact values."""
+    import pandas as pd
+
+    columns = list(zip(*rows)) if rows else [() for _ in names]
+    data = {}
+    for name, dtype, values in zip(names, dtypes, columns):
+        data[name] = pd.array(list(values), dtype=dtype) if dtype else list(values)
+    return pd.DataFrame(data, columns=names)
+
+
+def _groups(batches, group_cols: list[str], fn, names, dtypes):
+    import numpy as np
     import pandas as pd
 
     carry = None
     for batch in batches:
         if carry is not None and len(carry):
             batch = pd.concat([carry, batch], ignore_index=True)
-        if not len(batch):
+        n = len(batch)
+        if not n:
             continue
-        keys = batch[group_cols]
-        change = (keys != keys.shift()).any(axis=1).to_numpy()
+        change = np.zeros(n, dtype=bool)
         change[0] = True
-        starts = change.nonzero()[0].tolist()
-        last_start = starts[-1]
+        for c in group_cols:
+            v = batch[c].to_numpy()
+            change[1:] |= v[1:] != v[:-1]
+        starts = np.flatnonzero(change).tolist()
+        arrays = {c: batch[c].to_numpy() for c in batch.columns}
+        rows: list[tuple] = []
         for a, b in zip(starts[:-1], starts[1:]):
-            out = fn(batch.iloc[a:b].reset_index(drop=True))
-            if out is not None and len(out):
-                yield out
-        carry = batch.iloc[last_start:].reset_index(drop=True)
+            rows.extend(fn({c: v[a:b] for c, v in arrays.items()}))
+        if rows:
+            yield _frame(rows, names, dtypes)
+        carry = batch.iloc[starts[-1]:].reset_index(drop=True)
     if carry is not None and len(carry):
-        out = fn(carry)
-        if out is not None and len(out):
-            yield out
+        rows = list(fn({c: carry[c].to_numpy() for c in carry.columns}))
+        if rows:
+            yield _frame(rows, names, dtypes)
 
 
 def map_sorted_groups(
@@ -51,17 +85,23 @@ def map_sorted_groups(
     group_cols: list[str],
     order_cols: list[str],
     fn: Callable,
-    schema: str,
+    schema: str | StructType,
     partitions: int | None = None,
 ) -> DataFrame:
-    """Runs ``fn(pandas group) -> pandas rows`` on every group, rows sorted by ``order_cols``.
+    """Runs ``fn`` on every group, rows sorted by ``order_cols``.
 
-    Group keys must not be null.
+    ``fn`` receives the group as ``{column: numpy array}`` and returns an
+    iterable of tuples in ``schema`` order. Group keys must not be null.
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    names = schema.fieldNames()
+    dtypes = [_NULLABLE_DTYPES.get(type(f.dataType)) for f in schema.fields]
     arranged = df.repartition(n, *group_cols).sortWithinPartitions(*group_cols, *order_cols)
 
     def run(batches: Iterator) -> Iterator:
-        yield from _groups(batches, group_cols, fn)
+        yield from _groups(batches, group_cols, fn, names, dtypes)
 
     return arranged.mapInPandas(run, schema)

@@ -132,80 +132,79 @@ def _simulate_bucket(times, fails, interval_us, next_start, cutoff):
     return (absorbed, absorbed_last, cancelled), closed, exit_burst
 
 
-def _phase_a(key: str, interval_us: int, bucket_us: int):
-    import pandas as pd
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        times = pdf["_t"].to_numpy()
-        fails = pdf["_fail"].to_numpy()
-        b = int(pdf["_b"].iloc[0])
-        k = pdf[key].iloc[0]
+def _phase_a(interval_us: int, bucket_us: int):
+    def run(g: dict) -> list[tuple]:
+        times = g["_t"].tolist()
+        fails = g["_fail"].tolist()
+        b = int(g["_b"][0])
+        k = g["_k"][0]
         start, next_start = b * bucket_us, (b + 1) * bucket_us
         # Entry cutoffs lie before start + interval; each distinct time there
         # is a class boundary, and class 0 means nothing is absorbed.
-        lows = [None] + sorted({int(t) for t in times if t < start + interval_us})
+        lows = [None] + sorted({t for t in times if t < start + interval_us})
         rows = []
         for cls, lo in enumerate(lows):
             entry, closed, exit_burst = _simulate_bucket(
                 times, fails, interval_us, next_start, lo
             )
+            ex = exit_burst or (None, None, None)
             rows.append(
-                {
-                    key: k, "_b": b, "kind": "class", "cls": cls, "lo": lo,
-                    "absorbed": entry[0], "absorbed_last": entry[1], "cancelled": entry[2],
-                    "exit_first": exit_burst[0] if exit_burst else None,
-                    "exit_count": exit_burst[1] if exit_burst else None,
-                    "exit_last": exit_burst[2] if exit_burst else None,
-                }
+                (k, b, "class", cls, lo, entry[0], entry[1], entry[2], *ex, None, None, None)
             )
             for first, last, count in closed:
                 rows.append(
-                    {key: k, "_b": b, "kind": "burst", "cls": cls,
-                     "b_first": first, "b_last": last, "b_count": count}
+                    (k, b, "burst", cls, None, None, None, None, None, None, None,
+                     first, last, count)
                 )
-        out = pd.DataFrame(rows)
-        for name, _ in _PHASE_A_FIELDS:
-            if name not in out.columns:
-                out[name] = None
-        return out[[key] + [n for n, _ in _PHASE_A_FIELDS]]
+        return rows
 
     return run
 
 
-def _phase_b(key: str, interval_us: int):
-    import pandas as pd
+def _int(value):
+    """An integer read back from a nullable long column (nulls arrive as NaN)."""
+    return None if value is None or value != value else int(value)
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        k = pdf[key].iloc[0]
-        out = []
-        state = None  # (first, count, last)
 
-        def report(first, count, last):
-            if count >= 2:
-                out.append({key: k, "kind": "burst", "_b": None, "cls": None,
-                            "b_first": first, "b_last": last, "b_count": count})
+def _phase_b(interval_us: int):
+    import numpy as np
+
+    def run(g: dict) -> list[tuple]:
+        k = g["_k"][0]
+        buckets = g["_b"]
+        lo = g["lo"].tolist()
+        cls = g["cls"].tolist()
+        cancelled = g["cancelled"].tolist()
+        absorbed = g["absorbed"].tolist()
+        absorbed_last = g["absorbed_last"].tolist()
+        exit_first = g["exit_first"].tolist()
+        exit_count = g["exit_count"].tolist()
+        exit_last = g["exit_last"].tolist()
+        bounds = np.flatnonzero(np.r_[True, buckets[1:] != buckets[:-1], True]).tolist()
+        out = []
+        state = None  # (first, count, last) of the burst open across the boundary
 
-        for b, classes in pdf.groupby("_b", sort=True):
-            chosen = classes.iloc[0]
+        for a, z in zip(bounds[:-1], bounds[1:]):
+            chosen = a
             if state is not None:
                 cutoff = state[0] + interval_us
-                fitting = classes[classes["lo"].notna() & (classes["lo"] <= cutoff)]
-                if len(fitting):
-                    chosen = fitting.iloc[-1]
-                if not bool(chosen["cancelled"]):
-                    absorbed = int(chosen["absorbed"])
-                    last = int(chosen["absorbed_last"]) if absorbed else state[2]
-                    report(state[0], state[1] + absorbed, last)
-            out.append({key: k, "kind": "class", "_b": int(b), "cls": int(chosen["cls"]),
-                        "b_first": None, "b_last": None, "b_count": None})
-            if pd.notna(chosen["exit_first"]):
-                state = (int(chosen["exit_first"]), int(chosen["exit_count"]),
-                         int(chosen["exit_last"]))
-            else:
-                state = None
-        if state is not None:
-            report(*state)
-        return pd.DataFrame(out, columns=[key, "kind", "_b", "cls", "b_first", "b_last", "b_count"])
+                # Classes are in ascending cutoff order after class 0.
+                for i in range(a + 1, z):
+                    if _int(lo[i]) <= cutoff:
+                        chosen = i
+                    else:
+                        break
+                if not cancelled[chosen]:
+                    n = _int(absorbed[chosen])
+                    last = _int(absorbed_last[chosen]) if n else state[2]
+                    if state[1] + n >= 2:
+                        out.append((k, "burst", None, None, state[0], last, state[1] + n))
+            out.append((k, "class", int(buckets[a]), _int(cls[chosen]), None, None, None))
+            first = _int(exit_first[chosen])
+            state = None if first is None else (first, _int(exit_count[chosen]), _int(exit_last[chosen]))
+        if state is not None and state[1] >= 2:
+            out.append((k, "burst", None, None, state[0], state[2], state[1]))
+        return out
 
     return run
 
@@ -260,26 +259,26 @@ def login_fail_bursts(
     )
     e = _relevant_events(e, key, dedup_key, interval_us, bucket)
     e = e.select(
-        key,
+        F.col(key).alias("_k"),
         F.col(dedup_key).alias("_seq"),
         F.unix_micros("ts").alias("_t"),
         "_fail",
         F.floor(F.unix_micros("ts") / F.lit(bucket_us)).alias("_b"),
     )
-    schema_a = f"{key} {key_type}, " + ", ".join(f"{n} {t}" for n, t in _PHASE_A_FIELDS)
+    schema_a = f"_k {key_type}, " + ", ".join(f"{n} {t}" for n, t in _PHASE_A_FIELDS)
     sims = map_sorted_groups(
-        e, [key, "_b"], ["_t", "_seq"], _phase_a(key, interval_us, bucket_us), schema_a
+        e, ["_k", "_b"], ["_t", "_seq"], _phase_a(interval_us, bucket_us), schema_a
     )
     classes = sims.where(F.col("kind") == "class").drop("b_first", "b_last", "b_count")
-    schema_b = f"{key} {key_type}, kind string, _b long, cls int, b_first long, b_last long, b_count long"
-    picked = map_sorted_groups(classes, [key], ["_b", "cls"], _phase_b(key, interval_us), schema_b)
-    chosen = picked.where(F.col("kind") == "class").select(key, "_b", "cls")
-    inside = sims.where(F.col("kind") == "burst").join(chosen, [key, "_b", "cls"])
+    schema_b = f"_k {key_type}, kind string, _b long, cls int, b_first long, b_last long, b_count long"
+    picked = map_sorted_groups(classes, ["_k"], ["_b", "cls"], _phase_b(interval_us), schema_b)
+    chosen = picked.where(F.col("kind") == "class").select("_k", "_b", "cls")
+    inside = sims.where(F.col("kind") == "burst").join(chosen, ["_k", "_b", "cls"])
     across = picked.where(F.col("kind") == "burst")
-    cols = [key, "b_first", "b_last", "b_count"]
+    cols = ["_k", "b_first", "b_last", "b_count"]
     bursts = inside.select(*cols).unionByName(across.select(*cols))
     return bursts.select(
-        key,
+        F.col("_k").alias(key),
         F.timestamp_micros("b_first").alias("first_ts"),
         F.timestamp_micros("b_last").alias("last_ts"),
         F.col("b_count").alias("fail_count"),

@@ -134,8 +134,8 @@ def prior_max(
     order_col: str,
     value: str,
     name: str = "prior_max",
-    block_bits: int = 20,
-    fan_bits: int = 10,
+    block_bits: int = 16,
+    fan_bits: int = 12,
 ) -> DataFrame:
     """Adds ``name``: the largest ``value`` among rows with a smaller ``order_col``.
 
@@ -145,7 +145,9 @@ def prior_max(
     levels: within blocks of ``2**block_bits`` consecutive positions, over the
     block maxima within groups of ``2**fan_bits`` blocks, and over the group
     maxima, of which there is one per ``2**(block_bits + fan_bits)`` positions.
-    Only the last, tiny level is a single sorted list.
+    Only the last, tiny level is a single sorted list: about 4,000 rows per
+    ``10**12`` positions. Blocks are small enough that a log of a few hundred
+    thousand rows still spreads over several tasks.
     """
     d = df.withColumn("_blk", F.shiftright(F.col(order_col), block_bits))
     within = (

@@ -16,8 +16,13 @@ from tidemark.operators.sequence import prior_max
 from tidemark.sources.tables import distinct_records
 
 # Spark SQL over a view of the behaviour log with an added ``prior_ts``
-# column: the newest event time seen earlier in the log. ``{on_time}`` keeps
-# every view (``TRUE``) or only those on time for the window.
+# column: the newest event time seen earlier in the log. A view is on time
+# for a window unless an earlier line of the log already reached the window's
+# end. Each (window, item) is counted once, over all views and over on-time
+# views, so the first and the final ranking share one aggregation.
+# ``{cnt}`` picks the count to rank by: ``cnt`` or ``on_time_cnt``. Both
+# rankings are the same text up to the aggregation, so when they run in one
+# plan the aggregation's shuffle is computed once and reused.
 RANKING_SQL = """
 WITH views AS (
   SELECT DISTINCT seq, item_id, ts, prior_ts FROM {view} WHERE behavior = 'pv'
@@ -25,21 +30,23 @@ WITH views AS (
 placed AS (
   SELECT window(ts, '1 hour', '5 minutes') AS w, item_id, prior_ts FROM views
 ),
+ended AS (
+  SELECT w.end AS window_end, item_id, prior_ts FROM placed
+),
 counts AS (
-  SELECT w.end AS window_end, item_id, count(*) AS cnt
-  FROM placed WHERE {on_time}
-  GROUP BY w.end, item_id
+  SELECT window_end, item_id, count(*) AS cnt,
+         count_if(prior_ts IS NULL OR prior_ts < window_end) AS on_time_cnt
+  FROM ended
+  GROUP BY window_end, item_id
 ),
 ranked AS (
-  SELECT window_end, row_number() OVER (PARTITION BY window_end ORDER BY cnt DESC, item_id) AS rank,
-         item_id, cnt
-  FROM counts
+  SELECT window_end, row_number() OVER (PARTITION BY window_end ORDER BY {cnt} DESC, item_id) AS rank,
+         item_id, {cnt} AS cnt
+  FROM counts WHERE {cnt} > 0
 )
 SELECT window_end, CAST(rank AS INT) AS rank, item_id, cnt FROM ranked WHERE rank <= {n}
 """
 
-ON_TIME = "(prior_ts IS NULL OR prior_ts < w.end)"
-
 
 def _with_prior(spark: SparkSession, view: str) -> str:
     """Registers the distinct views of ``view`` plus the newest earlier view time
@@ -56,7 +63,7 @@ def _with_prior(spark: SparkSession, view: str) -> str:
 def hot_items_sql(spark: SparkSession, view: str, n: int = 5) -> DataFrame:
     """Hot item ranking over all views of a registered behaviour log view."""
     timed = _with_prior(spark, view)
-    return spark.sql(RANKING_SQL.format(view=timed, on_time="TRUE", n=n))
+    return spark.sql(RANKING_SQL.format(view=timed, cnt="cnt", n=n))
 
 
 def hot_items_sql_changelog(spark: SparkSession, view: str, n: int = 5) -> DataFrame:
@@ -66,8 +73,8 @@ def hot_items_sql_changelog(spark: SparkSession, view: str, n: int = 5) -> DataF
     additions that late views cause.
     """
     timed = _with_prior(spark, view)
-    first = spark.sql(RANKING_SQL.format(view=timed, on_time=ON_TIME, n=n))
-    final = spark.sql(RANKING_SQL.format(view=timed, on_time="TRUE", n=n))
+    first = spark.sql(RANKING_SQL.format(view=timed, cnt="on_time_cnt", n=n))
+    final = spark.sql(RANKING_SQL.format(view=timed, cnt="cnt", n=n))
     published = first.select(F.lit(True).alias("is_add"), *first.columns)
     return published.unionByName(ranking_changelog(first, final))
 

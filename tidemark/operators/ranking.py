@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -37,20 +37,32 @@ def ranking_changelog(
 
     Both rankings hold one row per ``key_cols`` (default ``window_end, rank``).
     Positions whose row changed give a retraction of the old row and an
-    addition of the new one; unchanged positions give nothing. It is a full
-    outer join on the position, so each window's rows meet in one task.
+    addition of the new one; unchanged positions give nothing. Both rankings
+    are stacked and grouped by position, one shuffle on the position, so each
+    window's rows meet in one task; a ranking holds only the top rows of a
+    window, so that task stays small.
     """
     key_cols = key_cols or ["window_end", "rank"]
     cols = previous.columns
     values = [c for c in cols if c not in key_cols]
-    old = previous.select(*key_cols, F.struct(*values).alias("_old"))
-    new = current.select(*key_cols, F.struct(*values).alias("_new"))
-    j = old.join(new, key_cols, "full_outer")
-    changed = j.where(~F.col("_old").eqNullSafe(F.col("_new")))
-    removed = changed.where(F.col("_old").isNotNull()).select(
-        F.lit(False).alias("is_add"), *key_cols, *[F.col(f"_old.{c}").alias(c) for c in values]
-    )
-    added = changed.where(F.col("_new").isNotNull()).select(
-        F.lit(True).alias("is_add"), *key_cols, *[F.col(f"_new.{c}").alias(c) for c in values]
-    )
-    return removed.unionByName(added).select("is_add", *cols)
+    row_type = previous.select(F.struct(*values).alias("_r")).schema["_r"].dataType
+    none = F.lit(None).cast(row_type)
+    stacked = previous.select(
+        *key_cols, F.struct(*values).alias("_old"), none.alias("_new")
+    ).unionByName(current.select(*key_cols, none.alias("_old"), F.struct(*values).alias("_new")))
+    # Each side holds at most one row per position; max keeps it.
+    sides = stacked.groupBy(*key_cols).agg(F.max("_old").alias("_old"), F.max("_new").alias("_new"))
+    changed = sides.where(~F.col("_old").eqNullSafe(F.col("_new")))
+
+    def row(is_add: bool, side: str) -> Column:
+        fields = [F.col(f"{side}.{c}").alias(c) for c in values]
+        return F.when(
+            F.col(side).isNotNull(),
+            F.struct(F.lit(is_add).alias("is_add"), *[F.col(k) for k in key_cols], *fields),
+        )
+
+    # One pass over the changed positions emits both the retraction and the
+    # addition.
+    both = F.array(row(False, "_old"), row(True, "_new"))
+    out = changed.select(F.explode(both).alias("_r")).where(F.col("_r").isNotNull())
+    return out.select(*[F.col(f"_r.{c}").alias(c) for c in ["is_add", *cols]])

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark.operators import logins, traffic
+from tidemark.operators.grouped import map_sorted_groups
 from tidemark.operators.sequence import nearest, prior_max, running_count
 from tidemark.operators.windows import windowed_count
 
@@ -61,9 +62,20 @@ def brute_bursts(rows, interval=2):
     return sorted(found)
 
 
-@pytest.mark.parametrize("seed", [1, 2, 3])
-def test_bursts_match_a_sequential_walk(spark, seed):
+@pytest.mark.parametrize("seed,per_batch", [(1, 10000), (2, 10000), (3, 10000), (4, 2)])
+def test_bursts_match_a_sequential_walk(spark, seed, per_batch):
     rows = random_events(seed)
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(per_batch))
+    try:
+        got = _collected_bursts(spark, rows)
+    finally:
+        spark.conf.set(key, before)
+    assert got == brute_bursts(rows)
+
+
+def _collected_bursts(spark, rows):
     got = logins.login_fail_bursts(frame(spark, rows), bucket="3 seconds")
     got = sorted(
         (r.user_id, int(r.first_ts.timestamp()), int(r.last_ts.timestamp()), r.fail_count)
@@ -74,7 +86,7 @@ def test_bursts_match_a_sequential_walk(spark, seed):
             "fail_count",
         ).collect()
     )
-    assert got == brute_bursts(rows)
+    return got
 
 
 @pytest.mark.parametrize("seed", [4, 5])
@@ -133,3 +145,34 @@ def test_counts_do_not_depend_on_partitioning(spark):
     assert plain == salted
     total = traffic.item_view_counts(df).agg(F.sum("cnt")).first()[0]
     assert total == 12 * len(rows)
+
+
+def _group_summary(g: dict) -> list[tuple]:
+    t = g["t"].tolist()
+    return [(int(g["k"][0]), len(t), int(sum(t)), int(t[0]), t == sorted(t))]
+
+
+@pytest.mark.parametrize("per_batch", [1, 3, 7, 10000])
+def test_sorted_groups_span_batches(spark, per_batch):
+    """Every group reaches the function whole and sorted, however batches cut it."""
+    rng = random.Random(per_batch)
+    # Keys 0..4 hold most rows, so groups span many Arrow batches.
+    rows = [(rng.choice([0, 0, 0, 1, 2, 3, 4, rng.randrange(5, 40)]), rng.randrange(1000))
+            for _ in range(600)]
+    df = spark.createDataFrame(rows, "k long, t long")
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(per_batch))
+    try:
+        got = map_sorted_groups(
+            df, ["k"], ["t"], _group_summary, "k long, n long, s long, first long, ordered boolean"
+        ).collect()
+    finally:
+        spark.conf.set(key, before)
+    want = {}
+    for k, t in rows:
+        n, s, first = want.get(k, (0, 0, None))
+        want[k] = (n + 1, s + t, t if first is None else min(first, t))
+    assert {r.k: (r.n, r.s, r.first) for r in got} == want
+    assert len(got) == len(want)
+    assert all(r.ordered for r in got)

@@ -54,28 +54,45 @@ def _groups(batches, group_cols: list[str], fn, names, dtypes):
     import numpy as np
     import pandas as pd
 
-    carry = None
+    # Pieces of the group still open at the end of the last batch; they are
+    # joined once, when the group ends, so a long group is copied only once.
+    pending: list = []
+
+    def flush() -> list[tuple]:
+        g = pending[0] if len(pending) == 1 else pd.concat(pending, ignore_index=True)
+        return list(fn({c: g[c].to_numpy() for c in g.columns}))
+
     for batch in batches:
-        if carry is not None and len(carry):
-            batch = pd.concat([carry, batch], ignore_index=True)
         n = len(batch)
         if not n:
             continue
+        arrays = {c: batch[c].to_numpy() for c in batch.columns}
         change = np.zeros(n, dtype=bool)
-        change[0] = True
         for c in group_cols:
-            v = batch[c].to_numpy()
+            v = arrays[c]
             change[1:] |= v[1:] != v[:-1]
+        if pending:
+            last = pending[-1]
+            change[0] = any(last[c].iloc[-1] != arrays[c][0] for c in group_cols)
+        else:
+            change[0] = True
         starts = np.flatnonzero(change).tolist()
-        arrays = {c: batch[c].to_numpy() for c in batch.columns}
         rows: list[tuple] = []
+        if pending:
+            head = starts[0] if starts else n
+            if head:
+                pending.append(batch.iloc[:head])
+            if starts:
+                rows.extend(flush())
+                pending = []
         for a, b in zip(starts[:-1], starts[1:]):
             rows.extend(fn({c: v[a:b] for c, v in arrays.items()}))
+        if starts:
+            pending = [batch.iloc[starts[-1]:]]
         if rows:
             yield _frame(rows, names, dtypes)
-        carry = batch.iloc[starts[-1]:].reset_index(drop=True)
-    if carry is not None and len(carry):
-        rows = list(fn({c: carry[c].to_numpy() for c in carry.columns}))
+    if pending:
+        rows = flush()
         if rows:
             yield _frame(rows, names, dtypes)
 

@@ -16,7 +16,7 @@ from tidemark.llm.words import minwise, mix, shingles
 TREES = 8
 BRANCHES = 2
 LEVELS = 3
-LEAF = 512
+LEAF = 2048
 SKETCH = 64
 BLOCK = 64
 

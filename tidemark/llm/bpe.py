@@ -59,7 +59,7 @@ class WordEncoder:
         split = next(p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.word = regex.compile(split)
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
-        self.chunks = Memo(None, 300_000)
+        self.chunks = Memo(None, 800_000)
 
     def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         key = left * self.width + right
@@ -199,6 +199,9 @@ def decode(ids: Column, tokenizer_file: str) -> Column:
     def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = encoder(tokenizer_file)
         for lists in batches:
-            yield pa.array([bpe.decode(i.values.to_pylist()) if i.is_valid else None for i in lists], pa.string())
+            ids = lists.flatten().to_numpy()
+            ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy())
+            found = [bpe.decode(part.tolist()) for part in np.split(ids, ends)[:-1]]
+            yield pa.array(found, pa.string(), mask=~lists.is_valid().to_numpy(zero_copy_only=False))
 
     return texts(ids)

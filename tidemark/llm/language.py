@@ -12,8 +12,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.words import Memo
-
 UNDETERMINED = "und"
 TRAINING_DOCUMENTS = 3000
 LONGEST = 32
@@ -166,13 +164,14 @@ def words_of(text: str) -> Counter:
 def learn(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS, hidden: int = 16, epochs: int = 3) -> LanguageModel | None:
     """Trains on ``(text, lang)``; null without any labelled letters.
 
-    The driver gets up to ``documents`` texts, chosen by a hash of the text,
-    and of each the first 200 different words.
+    The driver gets the first 200 different words of up to ``documents`` texts,
+    drawn at random over all rows.
     """
+    known = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
+    share = documents / max(documents, known.count())
     sample = (
-        labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-        .select(F.xxhash64("text").alias("order"), "lang", F.slice(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+")), 1, 200).alias("words"))
-        .orderBy("order", "lang")
+        known.where(F.rand(17) < share)
+        .select("lang", F.slice(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+")), 1, 200).alias("words"))
         .limit(documents)
         .collect()
     )
@@ -201,34 +200,53 @@ def language(text: Column, model: LanguageModel | None) -> Column:
 
     @F.arrow_udf(_RESULT)
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        evidence = Memo(None)
+        evidence = model and Evidence(model)
         for texts in batches:
             rows = []
             for start in range(0, len(texts), 256):
-                rows += _predict([words_of(t or "") for t in texts[start : start + 256].to_pylist()], model, evidence)
+                rows += _predict([words_of(t or "") for t in texts[start : start + 256].to_pylist()], evidence)
             yield pa.array([{"lang": lang, "score": score} for lang, score in rows], _ARROW_RESULT)
 
     # Not repeated where a filter and a projection both use the result.
     return predict.asNondeterministic()(text)
 
 
-def _predict(texts: list[Counter], model: LanguageModel | None, evidence: Memo) -> list[tuple[str, float]]:
-    if model is None:
+class Evidence:
+    """What the network says of each word, computed once while at most ``size`` words are held."""
+
+    def __init__(self, model: LanguageModel, size: int = 500_000):
+        self.model, self.size = model, size
+        self.rows: dict[str, int] = {}
+        self.values = np.zeros((1024, len(model.languages) + 1), np.float32)
+
+    def add(self, texts: list[Counter]) -> None:
+        missing = list({w for t in texts for w in t if w not in self.rows})
+        if len(self.rows) + len(missing) > self.size:
+            self.rows.clear()
+            missing = list({w for t in texts for w in t})
+        first, last = len(self.rows), len(self.rows) + len(missing)
+        if last > len(self.values):
+            self.values = np.resize(self.values, (max(last, 2 * len(self.values)), self.values.shape[1]))
+        self.values[first:last] = self.model.word_evidence(missing)
+        self.rows.update(zip(missing, range(first, last), strict=True))
+
+    def of(self, words: Counter) -> np.ndarray:
+        at = np.fromiter(map(self.rows.__getitem__, words), np.int64, len(words))
+        return np.fromiter(words.values(), np.float32, len(words)) @ self.values[at]
+
+
+def _predict(texts: list[Counter], evidence: Evidence | None) -> list[tuple[str, float]]:
+    if evidence is None:
         return [(UNDETERMINED, 0.0)] * len(texts)
-    missing = list({w for t in texts for w in t if w not in evidence})
-    if len(evidence) + len(missing) > evidence.size:
-        evidence.clear()
-        missing = list({w for t in texts for w in t})
-    evidence.update(zip(missing, model.word_evidence(missing), strict=True))
+    evidence.add(texts)
     out = []
     for words in texts:
         if not words:
             out.append((UNDETERMINED, 0.0))
             continue
-        counts = np.fromiter(words.values(), np.float32, len(words))
-        total = counts @ np.array(list(map(evidence.__getitem__, words)))
+        total = evidence.of(words)
         pooled = total[:-1] / total[-1] * min(total[-1], 20.0)
         share = np.exp(pooled - pooled.max())
         share /= share.sum()
-        out.append((model.languages[int(share.argmax())], float(share.max())))
+        out.append((evidence.model.languages[int(share.argmax())], float(share.max())))
     return out

@@ -133,11 +133,12 @@ def learn(docs: DataFrame, trusted: DataFrame, sample: int = SAMPLE) -> QualityM
     """Learns from ``docs(doc_id, text)`` and the ``doc_id`` of trusted good ones among them.
 
     The features of up to ``sample`` texts of either kind come to the driver,
-    chosen by a hash of their ids. Null without both kinds.
+    drawn by a hash of their ids over all rows. Null without both kinds.
     """
 
     def some(ids: DataFrame) -> np.ndarray:
-        chosen = ids.select("doc_id").distinct().orderBy(F.xxhash64("doc_id")).limit(sample)
+        share = sample / max(sample, ids.count())
+        chosen = ids.select("doc_id").where(F.pmod(F.xxhash64("doc_id"), F.lit(2**40)) < share * 2**40).limit(sample)
         return _feature_rows(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left_semi"))
 
     positive = some(docs.select("doc_id").join(trusted.select("doc_id"), "doc_id", "left_semi"))

@@ -27,6 +27,7 @@ CASES = [
     (traffic.url_hit_counts, traffic.URL_HIT_COUNTS_SQL),
     (traffic.url_unique_visitors_hourly, traffic.URL_UNIQUE_VISITORS_HOURLY_SQL),
     (traffic.hot_urls_job, traffic.HOT_URLS_SQL),
+    (traffic.visits_job, traffic.VISITS_SQL),
     (marketing.ad_clicks_by_province_job, marketing.AD_CLICKS_BY_PROVINCE_SQL),
     (marketing.capped_ad_clicks_job, marketing.CAPPED_AD_CLICKS_SQL),
     (marketing.hot_ads_by_province_capped, marketing.HOT_ADS_BY_PROVINCE_CAPPED_SQL),

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.hashing import bitmap_offset
+from tidemark.functions.time import duration_micros
 from tidemark.operators.ranking import top_n
 from tidemark.operators.sequence import running_count
 from tidemark.operators.windows import tumbling_window_end, windowed_count
@@ -25,6 +26,28 @@ def views(df: DataFrame, behavior: str = "behavior") -> DataFrame:
     return df.where(F.col(behavior) == F.lit(VIEW))
 
 
+def visits(df: DataFrame, pause: str = "30 minutes") -> DataFrame:
+    """Each visitor's records, of any behaviour, split where they pause for longer than ``pause``.
+
+    Times are whole seconds; the session window closes half a second after
+    ``pause``, so a gap of exactly ``pause`` stays within a visit. Rows without a visitor are
+    left out. Output: ``user_id, start_ts, end_ts, events, views, buys``.
+    """
+    records = distinct_records(df.where(F.col("user_id").isNotNull()).select("user_id", "behavior", "ts", "seq"))
+    gap = f"{duration_micros(pause) + 500_000} microseconds"
+    return (
+        records.groupBy("user_id", F.session_window("ts", gap))
+        .agg(
+            F.min("ts").alias("start_ts"),
+            F.max("ts").alias("end_ts"),
+            F.count(F.lit(1)).alias("events"),
+            F.count_if(F.col("behavior") == VIEW).alias("views"),
+            F.count_if(F.col("behavior") == "buy").alias("buys"),
+        )
+        .drop("session_window")
+    )
+
+
 def item_view_counts(
     df: DataFrame,
     size: str = "1 hour",

@@ -37,25 +37,14 @@ def raw(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_table(spark, data_dir, table)
 
 
-def has_shared_folder(spark: SparkSession) -> bool:
-    try:
-        session.checkpoint_root(spark)
-    except RuntimeError:
-        return False
-    return True
-
-
 def deliver(
     spark: SparkSession, df: DataFrame, name: str, route_by: str | None = None
 ) -> DataFrame:
     """Writes ``df`` as the job's result table and returns the table read back.
 
     With ``route_by``, each value of that column goes to its own folder, in one
-    pass. Without a shared ``spark.checkpoint.dir`` nothing is written and
-    ``df`` is returned as is.
+    pass. On a cluster without ``spark.checkpoint.dir`` the job fails.
     """
-    if not has_shared_folder(spark):
-        return df
     path = session.work_path(spark, name)
     if route_by:
         return sinks.write_routed(df, path, route_by)
@@ -64,11 +53,5 @@ def deliver(
 
 def deliver_side(spark: SparkSession, df: DataFrame, name: str) -> None:
     """Writes a side output (such as warnings) next to a job's main result."""
-    if has_shared_folder(spark):
-        sinks.write_table(df, session.work_path(spark, name))
-
-
-def hour_end(column: str) -> F.Column:
-    from tidemark.operators.windows import tumbling_window_end
+    sinks.write_table(df, session.work_path(spark, name))
 
-    return tumbling_window_end(column, "1 hour")

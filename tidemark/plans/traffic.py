@@ -361,3 +361,23 @@ def hot_urls_job(spark: SparkSession, data_dir: str) -> DataFrame:
     r = r.withColumn("_nb", F.col("prior_ts") - F.expr("INTERVAL 62 SECONDS"))
     counts = windowed_count(r, ["url"], "ts", "10 minutes", "5 seconds", not_before="_nb")
     return deliver(spark, top_n(counts, ["window_end"], "url", 5), "hot_urls")
+
+
+def visits_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shop visits with their views and purchases, split at pauses of more than 30 minutes."""
+    return deliver(spark, traffic.visits(behavior(spark, data_dir)), "visits")
+
+
+VISITS_SQL = """
+WITH records AS (
+    SELECT DISTINCT seq, user_id, behavior, epoch_s FROM behavior_log WHERE user_id IS NOT NULL
+), marked AS (
+    SELECT *, CASE WHEN epoch_s - lag(epoch_s) OVER (PARTITION BY user_id ORDER BY epoch_s, seq) <= 1800 THEN 0 ELSE 1 END AS opens
+    FROM records
+), numbered AS (
+    SELECT *, sum(opens) OVER (PARTITION BY user_id ORDER BY epoch_s, seq) AS visit FROM marked
+)
+SELECT user_id, make_timestamp(min(epoch_s) * 1000000) AS start_ts, make_timestamp(max(epoch_s) * 1000000) AS end_ts,
+       count(*) AS events, count(*) FILTER (behavior = 'pv') AS views, count(*) FILTER (behavior = 'buy') AS buys
+FROM numbered GROUP BY user_id, visit
+"""

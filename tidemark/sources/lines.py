@@ -3,7 +3,7 @@
 Each log has a fixed field layout with no header and no quoting. A line is
 valid when it has at least as many fields as its layout (extra fields are
 ignored) and every numeric field is an optional sign followed by decimal
-digits that fit the column type. Valid lines become typed rows; the others
+digits that fit the column type, times a timestamp. Valid lines become typed rows; the others
 go, unchanged, to a quarantine table, so the two together cover the input
 exactly once. ``mode='failfast'`` raises on the first malformed line instead.
 """
@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.time import event_time
 
-WHOLE_NUMBER = r"^[+-]?[0-9]+$"
+WHOLE_NUMBER = r"\A[+-]?[0-9]+\z"
+#: Epoch seconds beyond this don't fit a timestamp.
+LAST_SECOND = 9_223_372_036_853
 
 
 @dataclass(frozen=True)
@@ -102,6 +104,8 @@ def _typed_columns(layout: Layout, parts: Column) -> tuple[list[Column], Column]
         raw = F.try_element_at(parts, F.lit(i + 1))
         if field.kind in ("long", "int", "time"):
             num = _number(raw, "int" if field.kind == "int" else "long")
+            if field.kind == "time":
+                num = F.when(num.between(-LAST_SECOND, LAST_SECOND), num)
             ok = ok & num.isNotNull()
             value = event_time(num) if field.kind == "time" else num
         elif field.kind == "nullable_string":

@@ -20,32 +20,10 @@ from tidemark.operators.windows import windowed_count
 from tidemark.sources import sinks
 from tidemark.sources.access import parse_access_log, requests
 from tidemark.sources.tables import read_table_stream
-from tidemark.streaming.dedup import drop_redeliveries
+from tidemark.streaming.dedup import windows_of_records
 from tidemark.streaming.runner import Output, run, run_batches
 
 
-def sliding_count_stream(
-    stream: DataFrame,
-    keys: list[str],
-    ts: str = "ts",
-    size: str = "1 hour",
-    slide: str = "5 seconds",
-    delay: str | None = None,
-) -> DataFrame:
-    """Counts per key and sliding window, each window emitted once it is final.
-
-    The stream must carry a watermark on ``ts`` (or pass ``delay``); the window
-    is taken on that column so it inherits the watermark and Spark evicts each
-    window's state once event time passes its end. Output: ``keys,
-    window_end, cnt``, in append mode.
-    """
-    if delay is not None:
-        stream = stream.withWatermark(ts, delay)
-    w = F.window(ts, _spark_duration(size), _spark_duration(slide))
-    counts = stream.groupBy(*keys, w.alias("_w")).agg(F.count(F.lit(1)).alias("cnt"))
-    return counts.select(*keys, F.col("_w.end").alias("window_end"), "cnt")
-
-
 def _spark_duration(value: str) -> str:
     return f"{duration_micros(value)} microseconds"
 
@@ -65,8 +43,8 @@ def pane_sliding_counts(
     With 720 windows per event, keeping every window in state multiplies it
     by 720. Here the streaming aggregation keeps one entry per (key, pane),
     holding the set of record ids of the pane (so redelivered copies count
-    once) and its newest event time; a pane is evicted once event time passes
-    it. Every micro-batch then
+    once) and its newest event time; a pane stays while a window that
+    holds it can be open. Every micro-batch then
 
     1. stores the panes it updated, keyed by its batch id;
     2. advances its own record of the newest event time, hence of the
@@ -86,7 +64,7 @@ def pane_sliding_counts(
     hour_us = 3_600_000_000
     w = F.window(ts, f"{pane_us} microseconds")
     panes = (
-        stream.withWatermark(ts, delay)
+        stream.withWatermark(ts, f"{size_us + delay_us} microseconds")
         .groupBy(*keys, w.alias("_w"))
         .agg(F.size(F.collect_set(seq)).alias("n"), F.max(ts).alias("newest"))
         .select(*keys, F.col("_w.start").alias("pane_start"), "n", "newest")
@@ -173,8 +151,8 @@ def page_views_stream(
 ) -> DataFrame:
     """Hourly page views over a stream of behaviour log files, each hour emitted once closed."""
     o = Output(out)
-    v = drop_redeliveries(_views(_events(spark, source, "behavior_log", files_per_batch)).select("seq", "ts"))
-    counts = v.groupBy(F.window("ts", "1 hour")).agg(F.count(F.lit(1)).alias("pv"))
+    v = _views(_events(spark, source, "behavior_log", files_per_batch)).select("seq", "ts")
+    counts = windows_of_records(v, "1 hour", "1 hour").groupBy("window").agg(F.count(F.lit(1)).alias("pv"))
     run(counts.select(F.col("window.end").alias("window_end"), "pv"), o.result, o.checkpoint())
     return spark.read.parquet(o.result)
 
@@ -219,10 +197,9 @@ def hot_items_stream(
     id, so a replayed batch replaces its own output.
     """
     o = Output(out)
-    v = drop_redeliveries(
-        _views(_events(spark, source, "behavior_log", files_per_batch)).select("seq", "item_id", "ts")
-    )
-    counts = sliding_count_stream(v, ["item_id"], "ts", "1 hour", "5 minutes")
+    v = _views(_events(spark, source, "behavior_log", files_per_batch)).select("seq", "item_id", "ts")
+    counts = windows_of_records(v, "1 hour", "5 minutes").groupBy("item_id", "window").agg(F.count(F.lit(1)).alias("cnt"))
+    counts = counts.select("item_id", F.col("window.end").alias("window_end"), "cnt")
     run_batches(counts, _ranked_batches(o.result, ["window_end"], "item_id", n), o.checkpoint(), "append")
     return _read_batches(spark, o.result, ["window_end", "rank", "item_id", "cnt"])
 

@@ -29,7 +29,7 @@ def _events(spark, source, table, files_per_batch, delay):
 def _detect(events, keys, detector, schema, fields, out: Output, route_by=None):
     detected = stateful.ordered_stream(events, keys, detector, schema, fields, delay=None)
     run(detected, out.result, out.checkpoint(), partition_by=[route_by] if route_by else None)
-    return events.sparkSession.read.parquet(out.result).select(*detector.columns)
+    return events.sparkSession.read.schema(schema).parquet(out.result).select(*detector.columns)
 
 
 _PAIRS = "user_id long, first_seq long, first_ts timestamp, last_seq long, last_ts timestamp"
@@ -140,7 +140,7 @@ def pay_receipt_join_stream(spark: SparkSession, orders_source: str, receipts_so
 def pay_receipt_reconcile_stream(spark: SparkSession, orders_source: str, receipts_source: str,
                                  out: str, files_per_batch=None, before: str = "3 seconds",
                                  after: str = "5 seconds", delay: str = "1 second",
-                                 horizon: str = "10 minutes") -> DataFrame:
+                                 horizon: str = "1 day") -> DataFrame:
     """One-to-one reconciliation over both logs; payments wait 5 s, receipts 3 s."""
     p = _pays(spark, orders_source, files_per_batch, delay).select(
         "tx_id", "seq", "ts", F.lit(True).alias("_is_pay"), "order_id",
@@ -167,7 +167,9 @@ def capped_ad_clicks_stream(spark: SparkSession, source: str, out: str, files_pe
     has its own watermark, so the sliding windows wait for event time alone.
     """
     o = Output(out)
-    c = _events(spark, source, "ad_clicks", files_per_batch, delay)
+    # A late click counts as long as the last hour's windows are open.
+    held = f"{duration_micros('1 hour') + duration_micros(delay)} microseconds"
+    c = _events(spark, source, "ad_clicks", files_per_batch, held)
     numbered = stateful.number_clicks_stream(c, max_clicks)
     run(numbered, o.table("numbered"), o.checkpoint("numbered"), partition_by=["kind"])
     passed = (

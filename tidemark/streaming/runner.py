@@ -69,9 +69,3 @@ def run_batches(
         .awaitTermination()
     )
 
-
-def read_result(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)

@@ -151,6 +151,9 @@ class FailPairs(Detector):
         memo["last"] = e
         return out
 
+    def deadline(self, memo):
+        return memo["last"] and memo["last"][0] + self.interval_us + 1000
+
     def idle(self, memo, wm_us):
         return memo["last"] is None or wm_us - memo["last"][0] > self.interval_us
 
@@ -177,6 +180,9 @@ class FailRuns(Detector):
                 return [(key[0], first[1], _ts(first[0]), e[1], _ts(e[0]), self.times)]
         return []
 
+    def deadline(self, memo):
+        return memo["recent"][-1][0] + self.within_us if memo["recent"] else None
+
     def idle(self, memo, wm_us):
         r = memo["recent"]
         return not r or wm_us - r[-1][0] >= self.within_us
@@ -354,10 +360,10 @@ class Reconcile(Detector):
                 out.append((key[0], "pay_without_receipt", p[1], _ts(p[0]), None, None))
                 out.append((key[0], "receipt_without_pay", None, None, r[1], _ts(r[0])))
             memo["pay_done"] = memo["rec_done"] = True
-        if p and not r and not memo["pay_done"] and wm_us >= p[0] + self.after_us:
+        if p and not memo["pay_done"] and (memo["rec_done"] or not r and wm_us >= p[0] + self.after_us):
             out.append((key[0], "pay_without_receipt", p[1], _ts(p[0]), None, None))
             memo["pay_done"] = True
-        if r and not p and not memo["rec_done"] and wm_us >= r[0] + self.before_us:
+        if r and not memo["rec_done"] and (memo["pay_done"] or not p and wm_us >= r[0] + self.before_us):
             out.append((key[0], "receipt_without_pay", None, None, r[1], _ts(r[0])))
             memo["rec_done"] = True
         return out

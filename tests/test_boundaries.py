@@ -256,3 +256,13 @@ def test_access_lines(spark):
     assert sorted(parsed) == [1, 6]
     assert parsed[1].ts == ts(BASE + 5) and parsed[6].method == "get"
     assert sorted(r.line_id for r in quarantine_access_log(lines).collect()) == [2, 3, 4, 5]
+
+
+def test_sketched_visitors_are_close_to_the_exact_count(spark):
+    from tests.conftest import data_dir
+    from tidemark.plans import traffic as jobs
+
+    exact = {r["window_end"]: r["uv"] for r in jobs.hourly_unique_visitors_job(spark, data_dir("sf0.001")).collect()}
+    near = {r["window_end"]: r["uv"] for r in jobs.unique_visitors_hll(spark, data_dir("sf0.001")).collect()}
+    assert near.keys() == exact.keys()
+    assert all(abs(near[k] - n) <= 0.15 * n + 2 for k, n in exact.items())

@@ -51,6 +51,8 @@ MARKET_EVENTS = T.StructType(
     ]
 )
 
+MARKET_ARRIVALS = T.StructType([*MARKET_EVENTS.fields, T.StructField("arrived_ms", T.LongType())])
+
 LOGIN_EVENTS = T.StructType(
     [
         T.StructField("seq", T.LongType()),
@@ -93,6 +95,7 @@ SCHEMAS = {
     "access_log": ACCESS_LOG,
     "ad_clicks": AD_CLICKS,
     "market_events": MARKET_EVENTS,
+    "market_arrivals": MARKET_ARRIVALS,
     "login_events": LOGIN_EVENTS,
     "order_events": ORDER_EVENTS,
     "receipts": RECEIPTS,

@@ -71,6 +71,13 @@ def pane_sliding_counts(
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            store_and_emit(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def store_and_emit(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         newest = batch.agg(F.max("newest")).first()[0]
         prev = _marks_before(session, marks_path, batch_id)
@@ -229,6 +236,14 @@ def channel_behavior_counts_stream(
     return pane_sliding_counts(e.select("seq", "channel", "behavior", "ts"), ["channel", "behavior"], Output(out))
 
 
+def channel_arrivals_stream(
+    spark: SparkSession, source: str, out: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """Sliding hourly marketing actions per channel and behaviour, on the time the collector received them."""
+    e = _events(spark, source, "market_arrivals", files_per_batch, "arrived_ms", "ms")
+    return pane_sliding_counts(e.select("seq", "channel", "behavior", "ts"), ["channel", "behavior"], Output(out))
+
+
 def hot_urls_stream(
     spark: SparkSession,
     source: str,

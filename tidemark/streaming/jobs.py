@@ -69,6 +69,16 @@ def login_fail_bursts_stream(spark: SparkSession, source: str, out: str, files_p
     return _detect(e, ["user_id"], det, schema, ["_fail"], Output(out))
 
 
+def address_fail_bursts_stream(spark: SparkSession, source: str, out: str, files_per_batch=None,
+                               interval: str = "2 seconds", delay: str = "5 seconds") -> DataFrame:
+    """Failed-login bursts from one address, across accounts, as they end."""
+    e = _events(spark, source, "login_events", files_per_batch, delay)
+    e = e.where(F.col("ip").isNotNull()).withColumn("_fail", is_failure())
+    det = stateful.FailBursts(duration_micros(interval), key_name="ip")
+    schema = "ip string, first_ts timestamp, last_ts timestamp, fail_count long"
+    return _detect(e, ["ip"], det, schema, ["_fail"], Output(out))
+
+
 def order_timeout_pattern_stream(spark: SparkSession, source: str, out: str, files_per_batch=None,
                                  within: str = "15 minutes", delay: str = "1 second") -> DataFrame:
     """Orders paid within 15 minutes of creation, and timeouts, routed by status."""

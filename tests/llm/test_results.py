@@ -190,6 +190,18 @@ def test_revealing_terms_are_masked_with_the_identifiers(spark):
     assert pii.personal_data(docs.limit(0)).count() == 0
 
 
+def test_revealing_terms_are_masked_wherever_they_stand(spark):
+    # Made-up people: the nickname also stands far from the address, and in texts without it.
+    far = "plain words go on and on " * 20
+    texts = [f"note {chr(97 + i) * 4} from zanzibarbara at zb@mail.example today. {far}Zanzibarbara left" for i in range(6)]
+    texts += ["we met ZANZIBARBARA there", "zanzibarbara@mail.example"] + [f"note from me to you, today. {far}we met and left there"] * 200
+    clean = {r["doc_id"]: r["text"] for r in pii.sanitised(table(spark, [*enumerate(texts), (6, texts[6])])).collect()}
+    assert clean[0] == f"note aaaa from [TERM] at [EMAIL] today. {far}[TERM] left"
+    assert clean[6] == "we met [TERM] there"
+    assert clean[7] == "[EMAIL]"
+    assert clean[8] == texts[8]
+
+
 def test_exact_copies_match_a_dictionary(spark):
     random.seed(5)
     texts = [random.choice(["a b", "a  b", "a\tb", " a b", "é", None, "", "A b", "a b"]) for _ in range(200)]

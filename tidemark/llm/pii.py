@@ -63,7 +63,7 @@ def find_identifiers(text: bytes) -> list[Span]:
     return ordered(found, KINDS)
 
 
-def _near(text: str, spans: list[Span], window: int) -> Iterator[tuple[str, list[Span]]]:
+def _near(text: str, spans: list[Span], window: int) -> Iterator[tuple[str, list[str]]]:
     """Each identifier with the words, lower-cased, up to ``window`` characters away and outside any identifier."""
     for s in spans:
         low, high = max(0, s.start - window), min(len(text), s.end + window)
@@ -71,13 +71,13 @@ def _near(text: str, spans: list[Span], window: int) -> Iterator[tuple[str, list
         for m in _WORD.finditer(text, low, high):
             whole = (m.start() > low or low == 0) and (m.end() < high or high == len(text))
             if whole and not any(m.start() < o.end and o.start < m.end() for o in spans):
-                words.append(Span(m[0].lower(), *m.span()))
+                words.append(m[0].lower())
         yield text[s.start : s.end].lower(), words
 
 
-_SEEN = "struct<spans:" + SPANS + ",near:array<struct<entity:string,words:" + SPANS + ">>>"
+_SEEN = "struct<spans:" + SPANS + ",near:array<struct<entity:string,words:array<string>>>>"
 _ARROW_SEEN = pa.struct([
-    ("spans", ARROW_SPANS), ("near", pa.list_(pa.struct([("entity", pa.string()), ("words", ARROW_SPANS)])))
+    ("spans", ARROW_SPANS), ("near", pa.list_(pa.struct([("entity", pa.string()), ("words", pa.list_(pa.string()))])))
 ])
 
 
@@ -90,22 +90,57 @@ def _seen(text: Column, window: int) -> Column:
                 raw = value.as_py() or b""
                 spans = in_code_points(raw, find_identifiers(raw))
                 near = _near(raw.decode("utf-8", "replace"), spans, window) if spans else ()
-                rows.append({"spans": spans, "near": [{"entity": e, "words": w} for e, w in near]})
-            yield pa.array([{"spans": [s._asdict() for s in r["spans"]],
-                             "near": [{"entity": n["entity"], "words": [w._asdict() for w in n["words"]]} for n in r["near"]]}
-                            for r in rows], _ARROW_SEEN)
+                rows.append({"spans": [s._asdict() for s in spans], "near": [{"entity": e, "words": w} for e, w in near]})
+            yield pa.array(rows, _ARROW_SEEN)
 
     return seen(F.encode(text, "UTF-8"))
 
 
+def _terms(text: Column) -> Column:
+    """The different words of a text as ``_WORD`` finds them, lower-cased."""
+    words = F.array_distinct(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{Nl}\p{No}]{3,}"), F.lit(0)))
+    return F.array_distinct(F.transform(words, F.lower))
+
+
+def _places(text: Column, terms: Column) -> Column:
+    """Where each text holds its terms, outside any identifier."""
+
+    @F.arrow_udf(SPANS)
+    def places(texts: pa.Array, terms: pa.Array) -> pa.Array:
+        rows = []
+        for value, kinds in zip(texts.to_pylist(), terms.to_pylist(), strict=True):
+            taken = in_code_points(value.encode(), find_identifiers(value.encode()))
+            kind_of = {k["term"]: k["kind"] for k in kinds}
+            found = [Span(kind_of[w], *m.span()) for m in _WORD.finditer(value) if (w := m[0].lower()) in kind_of]
+            rows.append([s._asdict() for s in found if not any(s.start < o.end and o.start < s.end for o in taken)])
+        return pa.array(rows, ARROW_SPANS)
+
+    return places(text, terms)
+
+
+def _marked_terms(docs: DataFrame, revealing: DataFrame) -> DataFrame:
+    """``(doc_id, key, more)``: every place of the ``(term, kind)`` of ``revealing``, once for each different row."""
+    revealing = broadcast_if_small(written(revealing, "revealing-terms"))
+    rows = docs.select("doc_id", text_key(F.col("text")).alias("key"), "text")
+    held = (
+        rows.select("doc_id", "key", F.explode(_terms(F.col("text"))).alias("term")).join(revealing, "term")
+        .groupBy("doc_id", "key").agg(F.collect_set(F.struct("term", "kind")).alias("terms"))
+    )
+    held = broadcast_if_small(written(held, "texts-with-terms"), 100_000).alias("h")
+    same = F.col("r.doc_id").eqNullSafe(F.col("h.doc_id")) & (F.col("r.key") == F.col("h.key"))
+    places = rows.alias("r").join(held, same).select("r.doc_id", "r.key", _places(F.col("r.text"), F.col("h.terms")).alias("more"))
+    return places.dropDuplicates(["doc_id", "key"])
+
+
 def personal_data(
     docs: DataFrame, window: int = 60, support: int = 3, general: float = 0.8, removed: float = 0.95
 ) -> DataFrame:
     """Finds personal data in every text: ``(doc_id, key, spans)``, one row per row.
 
     ``spans`` holds kind, start and end in code points, by start. Identifiers
-    are found by pattern. A word near an identifier is a further span if the
-    corpus shows that it discloses it: with N documents, of which n(t) hold the
+    are found by pattern. A word that the corpus shows to disclose an identifier
+    is a further span wherever any text holds it. This is judged by the words up
+    to ``window`` characters from identifiers: with N documents, of which n(t) hold the
     term, n(e) the identifier and n(t, e) both close together, the pointwise
     mutual information log(N n(t, e) / (n(t) n(e))) is compared with all there
     is to know, log(N / n(e)). From the share ``general`` on a term is
@@ -120,17 +155,16 @@ def personal_data(
     near = found.where(F.size("near") > 0).select("doc_id", "key", F.explode("near").alias("n"))
     near = near.select("doc_id", "key", "n.entity", F.col("n.words").alias("words"))
     row = F.struct("doc_id", "key")
-    around = F.xxhash64(F.transform("words", lambda w: w["kind"])).alias("around")
+    around = F.xxhash64("words").alias("around")
     pairs = (
-        near.select("doc_id", "key", "entity", around, F.explode(F.transform("words", lambda w: w["kind"])).alias("term"))
+        near.select("doc_id", "key", "entity", around, F.explode("words").alias("term"))
         .groupBy("entity", "term")
         .agg(F.countDistinct(row).alias("both"), F.countDistinct("around").alias("surroundings"))
         .where(F.col("surroundings") >= support)
     )
     pairs = written(pairs, "frequent-pairs")
     terms = broadcast_if_small(written(pairs.select("term").distinct(), "frequent-terms"))
-    words = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{3,}"), F.lit(0)))).alias("term")
-    held = docs.select(words).join(terms, "term").groupBy("term").agg(F.count("*").alias("with_term"))
+    held = docs.select(F.explode(_terms(text)).alias("term")).join(terms, "term").groupBy("term").agg(F.count("*").alias("with_term"))
     entities = near.groupBy("entity").agg(F.countDistinct(row).alias("with_entity"))
     total = F.lit(float(max(2, found.count())))
     known = F.log(total / F.col("with_entity"))
@@ -138,18 +172,9 @@ def personal_data(
     share = F.when(known > 0, mutual / known).otherwise(F.lit(0.0))
     revealing = (
         pairs.join(held, "term").join(entities, "entity").withColumn("share", share).where(F.col("share") >= general)
-        .select("entity", "term", F.when(F.col("share") >= removed, "removed").otherwise("general").alias("kind"))
-    )
-    more = (
-        near.select("doc_id", "key", "entity", F.explode("words").alias("w"))
-        .withColumn("term", F.col("w.kind"))
-        .join(revealing, ["entity", "term"])
-        .groupBy("doc_id", "key", F.col("w.start").alias("start"), F.col("w.end").alias("end"))
-        .agg(F.max("kind").alias("kind"))
-        .groupBy("doc_id", "key")
-        .agg(F.collect_list(F.struct("kind", "start", "end")).alias("more"))
+        .groupBy("term").agg(F.when(F.max("share") >= removed, "removed").otherwise("general").alias("kind"))
     )
-    more = broadcast_if_small(written(more, "revealing-terms"), 100_000).alias("m")
+    more = broadcast_if_small(written(_marked_terms(docs, revealing), "marked-terms"), 100_000).alias("m")
     same = F.col("f.doc_id").eqNullSafe(F.col("m.doc_id")) & (F.col("f.key") == F.col("m.key"))
     rank = {k: i for i, k in enumerate(KINDS)}
     order = F.create_map(*(F.lit(x) for kv in rank.items() for x in kv))

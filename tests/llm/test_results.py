@@ -202,6 +202,18 @@ def test_revealing_terms_are_masked_wherever_they_stand(spark):
     assert clean[8] == texts[8]
 
 
+def test_terms_are_judged_over_all_identifiers(spark):
+    # Made-up people: every address stands in one text only.
+    texts = [f"{w} zanzibarbara at zb{i}@mail.example" for i, w in enumerate(["ask", "call", "meet"])]
+    texts += [f"mailbox of {chr(97 + i % 26) * 3}{chr(97 + i // 26) * 3} is p{i}@mail.example" for i in range(100)]
+    copied = "rarissima has one@mail.example and +1 (555) 010-9999"
+    docs = table(spark, [*enumerate([*texts, copied, copied] + ["plain text"] * 700)])
+    clean = {r["doc_id"]: r["text"] for r in pii.sanitised(docs).collect()}
+    assert clean[0] == "ask [TERM] at [EMAIL]"
+    assert clean[3] == "mailbox of aaaaaa is [EMAIL]", "a word beside many addresses names none"
+    assert clean[103] == clean[104] == "rarissima has [EMAIL] and [PHONE]", "copies prove nothing"
+
+
 def test_exact_copies_match_a_dictionary(spark):
     random.seed(5)
     texts = [random.choice(["a b", "a  b", "a\tb", " a b", "é", None, "", "A b", "a b"]) for _ in range(200)]

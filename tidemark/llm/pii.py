@@ -133,20 +133,26 @@ def _marked_terms(docs: DataFrame, revealing: DataFrame) -> DataFrame:
 
 
 def personal_data(
-    docs: DataFrame, window: int = 60, support: int = 3, general: float = 0.8, removed: float = 0.95
+    docs: DataFrame, window: int = 60, doubt: float = 0.1, general: float = 0.8, removed: float = 0.95
 ) -> DataFrame:
     """Finds personal data in every text: ``(doc_id, key, spans)``, one row per row.
 
     ``spans`` holds kind, start and end in code points, by start. Identifiers
     are found by pattern. A word that the corpus shows to disclose an identifier
     is a further span wherever any text holds it. This is judged by the words up
-    to ``window`` characters from identifiers: with N documents, of which n(t) hold the
-    term, n(e) the identifier and n(t, e) both close together, the pointwise
-    mutual information log(N n(t, e) / (n(t) n(e))) is compared with all there
-    is to know, log(N / n(e)). From the share ``general`` on a term is
-    ``general`` (to be named by its type), from ``removed`` on ``removed``.
-    ``support`` different surroundings must hold both, so copies of one text
-    prove nothing. A null text has no spans. ``key`` is ``text_key`` of the row.
+    to ``window`` characters from identifiers: with N documents, of which n(t)
+    hold the term, n(e) an identifier and n(t, e) both close together, the
+    pointwise mutual information log(N n(t, e) / (n(t) n(e))) is divided by all
+    there is to know, log(N / n(e)). A term's disclosure is the mean of this over
+    all identifiers near it, weighted by n(t, e), so rare identifiers count
+    together, and a word that stands beside very many (as "fax") tells little of
+    any. From ``general`` on a term is ``general`` (to be named by its type), from
+    ``removed`` on ``removed``.
+
+    In a single document every rare word would disclose all. The mean is
+    therefore multiplied by 1 - ``doubt`` ** (k - 1), where k counts the term's
+    different surroundings near identifiers; copies of one text count once.
+    A null text has no spans. ``key`` is ``text_key`` of the row.
     """
     text = F.col("text")
     seen = docs.select("doc_id", text_key(text).alias("key"), _seen(text, window).alias("seen"))
@@ -156,23 +162,26 @@ def personal_data(
     near = near.select("doc_id", "key", "n.entity", F.col("n.words").alias("words"))
     row = F.struct("doc_id", "key")
     around = F.xxhash64("words").alias("around")
-    pairs = (
-        near.select("doc_id", "key", "entity", around, F.explode("words").alias("term"))
-        .groupBy("entity", "term")
-        .agg(F.countDistinct(row).alias("both"), F.countDistinct("around").alias("surroundings"))
-        .where(F.col("surroundings") >= support)
-    )
-    pairs = written(pairs, "frequent-pairs")
-    terms = broadcast_if_small(written(pairs.select("term").distinct(), "frequent-terms"))
-    held = docs.select(F.explode(_terms(text)).alias("term")).join(terms, "term").groupBy("term").agg(F.count("*").alias("with_term"))
     entities = near.groupBy("entity").agg(F.countDistinct(row).alias("with_entity"))
+    near = near.select("doc_id", "key", "entity", around, F.explode("words").alias("term"))
+    evidence = (
+        near.groupBy("doc_id", "key", "term").agg(F.min("around").alias("around"))
+        .groupBy("term").agg(F.countDistinct("around").alias("surroundings"))
+        .select("term", (1 - F.pow(F.lit(doubt), F.col("surroundings") - 1)).alias("evidence"))
+        .where(F.col("evidence") >= general)  # no mean exceeds 1, so others can't get there
+    )
+    terms = broadcast_if_small(written(evidence, "repeated-terms"))
+    held = docs.select(F.explode(_terms(text)).alias("term")).join(terms.select("term"), "term").groupBy("term").agg(F.count("*").alias("with_term"))
+    pairs = near.join(terms, "term").groupBy("entity", "term", "evidence").agg(F.countDistinct(row).alias("both"))
     total = F.lit(float(max(2, found.count())))
     known = F.log(total / F.col("with_entity"))
     mutual = F.log(total * F.col("both") / (F.greatest("with_term", "both") * F.col("with_entity")))
     share = F.when(known > 0, mutual / known).otherwise(F.lit(0.0))
+    disclosure = F.sum(share * F.col("both")) / F.sum("both") * F.first("evidence")
     revealing = (
-        pairs.join(held, "term").join(entities, "entity").withColumn("share", share).where(F.col("share") >= general)
-        .groupBy("term").agg(F.when(F.max("share") >= removed, "removed").otherwise("general").alias("kind"))
+        pairs.join(held, "term").join(entities, "entity")
+        .groupBy("term").agg(disclosure.alias("disclosure")).where(F.col("disclosure") >= general)
+        .select("term", F.when(F.col("disclosure") >= removed, "removed").otherwise("general").alias("kind"))
     )
     more = broadcast_if_small(written(_marked_terms(docs, revealing), "marked-terms"), 100_000).alias("m")
     same = F.col("f.doc_id").eqNullSafe(F.col("m.doc_id")) & (F.col("f.key") == F.col("m.key"))

@@ -356,6 +356,16 @@ def test_language_model_learns_made_up_languages(spark):
     assert docs.select(language.language(docs.text, None)["lang"]).distinct().collect() == [("und",)]
 
 
+def test_rare_languages_are_learnt(spark):
+    random.seed(10)
+    said = lambda lang: " ".join(random.choice(LANGUAGES[lang]) + random.choice("nstrkl") for _ in range(12))
+    known = spark.createDataFrame([(said("aa"), "aa") for _ in range(3000)] + [(said("bb"), "bb") for _ in range(3)], "text string, lang string")
+    model = language.learn(known, documents=20, words=15, epochs=60)
+    assert model.languages == ["aa", "bb"]
+    docs = table(spark, [(1, said("aa")), (2, said("bb"))])
+    assert rows(docs.select("doc_id", language.language(docs.text, model)["lang"])) == [(1, "aa"), (2, "bb")]
+
+
 def test_recurrent_gradients_match_differences():
     model = language.LanguageModel.new(["a", "b"], 4)
     codes, inside = language.padded([b"abc", b"de"])

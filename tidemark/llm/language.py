@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
-TRAINING_DOCUMENTS = 3000
+TRAINING_DOCUMENTS = 1000
+TRAINING_WORDS = 10_000
 LONGEST = 32
 _LETTERS = re.compile(r"[^\W\d_]+")
 _RESULT = "struct<lang:string,score:double>"
@@ -161,30 +162,35 @@ def words_of(text: str) -> Counter:
     return Counter(_LETTERS.findall(text.lower()))
 
 
-def learn(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS, hidden: int = 16, epochs: int = 3) -> LanguageModel | None:
+def learn(
+    labelled: DataFrame, documents: int = TRAINING_DOCUMENTS, words: int = TRAINING_WORDS, hidden: int = 16, epochs: int = 3
+) -> LanguageModel | None:
     """Trains on ``(text, lang)``; null without any labelled letters.
 
-    The driver gets the first 200 different words of up to ``documents`` texts,
-    drawn at random over all rows.
+    The driver gets the first 200 different words of about ``documents`` texts of
+    each language, drawn at random, or of all if it has no more. Of these words,
+    up to ``words`` a language are learnt from. A language with fewer has them
+    repeated, so that rare languages weigh as much as common ones.
     """
-    known = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    share = documents / max(documents, known.count())
+    known = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    shares = known.groupBy("lang").agg((documents / F.count("*")).alias("share"))
     sample = (
-        known.where(F.rand(17) < share)
+        known.join(F.broadcast(shares), "lang").where(F.rand(17) < F.col("share"))
         .select("lang", F.slice(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+")), 1, 200).alias("words"))
-        .limit(documents)
         .collect()
     )
-    examples = sorted({(w, r["lang"]) for r in sample for word in r["words"] for run in words_of(word) for w in cut(run)})
-    if not examples:
+    of: dict[str, set[bytes]] = {}
+    for r in sample:
+        of.setdefault(r["lang"], set()).update(w for word in r["words"] for run in words_of(word) for w in cut(run))
+    languages = sorted(lang for lang, found in of.items() if found)
+    if not languages:
         return None
-    languages = sorted({lang for _, lang in examples})
-    model = LanguageModel.new(languages, hidden)
     random = np.random.default_rng(3)
-    if len(examples) > 40_000:
-        examples = [examples[i] for i in random.choice(len(examples), 40_000, replace=False)]
-    labels = np.array([languages.index(lang) for _, lang in examples])
-    model.train([w for w, _ in examples], labels, epochs, 0.01)
+    drawn = [[found[i] for i in random.permutation(len(found))[:words]] for found in (sorted(of[lang]) for lang in languages)]
+    most = max(map(len, drawn))
+    examples = [found[i % len(found)] for found in drawn for i in range(most)]
+    model = LanguageModel.new(languages, hidden)
+    model.train(examples, np.repeat(np.arange(len(languages)), most), epochs, 0.01)
     return model
 
 

@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 
 from tidemark.llm import (
     bpe,
+    collocations,
     exact_dedup,
+    infill,
     language,
     near_dedup,
     packing,
     pii,
     quality,
     secrets,
+    sentencepieces,
     spans,
     topk,
     urls,
@@ -121,3 +124,26 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def sentence_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Encodes and decodes every document in pieces; returns the length and digests of both and of the pieces' places."""
+    model = sentencepieces.read_model(tokenizer("piece_bpe_32k.model"))
+    read = table(spark, folder, "documents").select("doc_id", sentencepieces.round_trip(F.col("text"), model).alias("read"))
+    return read.select("doc_id", "read.*")
+
+
+def infilled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Cuts and reorders every document for fill-in-middle training, and checks that the text can be rebuilt."""
+    docs = table(spark, folder, "documents")
+    cut = docs.select("doc_id", infill.fill_in_middle(F.col("text"), F.col("doc_id")).alias("cut"))
+    return cut.select(
+        "doc_id", F.col("cut.units").alias("n"), "cut.form", "cut.prefix_chars", "cut.middle_chars",
+        F.sha2("cut.output", 256).alias("output_sha256"),
+        F.sha2(infill.restored(F.col("cut.output"), F.col("cut.form")), 256).alias("restored_sha256"),
+    )
+
+
+def phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return collocations.collocations(table(spark, folder, "documents"))

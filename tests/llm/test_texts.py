@@ -11,9 +11,11 @@ from collections import Counter
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tidemark.llm import collocations, infill, queries, sentencepieces
 
+WORDS = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 PIECES = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 SCHEMA = "doc_id long, text string, lang string, Form int, length string"
 
@@ -136,3 +138,11 @@ def test_repeated_passages_are_one_chunk():
     times = Counter(batch["chunk"].to_pylist())
     assert sum(n == 2 for n in times.values()) >= 0.7 * len(times)
     assert sum(batch["own"].to_pylist()) == 2 * 400 + 4
+
+
+def test_word_ids_are_those_of_the_library(spark, tmp_path):
+    library = Tokenizer.from_file(WORDS)
+    docs(spark).write.parquet(f"{tmp_path}/documents.parquet")
+    got = sorted(tuple(r)[1:] for r in queries.encoded_documents(spark, str(tmp_path)).collect())
+    encoded = [library.encode(r["text"] or "", add_special_tokens=False).ids for r in docs(spark).collect()]
+    assert got == sorted((len(ids), sha(" ".join(map(str, ids))), sha(library.decode(ids, skip_special_tokens=False))) for ids in encoded)

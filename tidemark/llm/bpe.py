@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import string
 import unicodedata
@@ -14,12 +15,15 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tidemark.llm.blocks import blocks
 from tidemark.llm.words import Memo
 
 #: White space as Unicode has it; Python's ``split`` would add some control characters.
 SPACES = "".join(map(chr, [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
 _CHUNK = regex.compile(f"[^{SPACES}]+")
 _NEVER = np.int64(2**62)
+_DIGESTS = "struct<n_tokens:bigint,ids_sha256:string,decoded_sha256:string>"
+_ARROW_DIGESTS = pa.struct([("n_tokens", pa.int64()), ("ids_sha256", pa.string()), ("decoded_sha256", pa.string())])
 
 
 def byte_symbols() -> list[str]:
@@ -59,7 +63,7 @@ class WordEncoder:
         split = next(p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.word = regex.compile(split)
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
-        self.chunks = Memo(None, 800_000)
+        self.chunks = Memo(None, 400_000)
 
     def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         key = left * self.width + right
@@ -205,3 +209,24 @@ def decode(ids: Column, tokenizer_file: str) -> Column:
             yield pa.array(found, pa.string(), mask=~lists.is_valid().to_numpy(zero_copy_only=False))
 
     return texts(ids)
+
+
+def round_trip(text: Column, tokenizer_file: str) -> Column:
+    """Encodes and decodes every text and returns only the number of tokens and digests.
+
+    ``struct<n_tokens, ids_sha256, decoded_sha256>``: SHA-256 of the decimal ids
+    joined by spaces and of the decoded text. One Python step does it all, so a
+    task keeps one vocabulary and no ids are moved.
+    """
+
+    @F.arrow_udf(_DIGESTS)
+    def digests(texts: pa.Array) -> pa.Array:
+        bpe, rows = encoder(tokenizer_file), []
+        for part in blocks(texts):
+            for ids in bpe.encode_batch([t or "" for t in texts[part].to_pylist()]):
+                ids = ids.tolist()
+                digest, decoded = (hashlib.sha256(s.encode()).hexdigest() for s in (" ".join(map(str, ids)), bpe.decode(ids)))
+                rows.append({"n_tokens": len(ids), "ids_sha256": digest, "decoded_sha256": decoded})
+        return pa.array(rows, _ARROW_DIGESTS)
+
+    return digests(text)

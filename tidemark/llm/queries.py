@@ -115,15 +115,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Encodes and decodes every document; returns the length and digests of both."""
-    file = tokenizer("word_bpe_49k.json")
-    encoded = table(spark, folder, "documents").select("doc_id", bpe.encode(F.col("text"), file).alias("ids"))
-    decoded = encoded.withColumn("decoded", bpe.decode(F.col("ids"), file))
-    return decoded.select(
-        "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    read = bpe.round_trip(F.col("text"), tokenizer("word_bpe_49k.json"))
+    return table(spark, folder, "documents").select("doc_id", read.alias("read")).select("doc_id", "read.*")
 
 
 def sentence_pieces(spark: SparkSession, folder: str) -> DataFrame:

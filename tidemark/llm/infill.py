@@ -12,7 +12,7 @@ from tidemark.llm.blocks import blocks
 
 PREFIX, SUFFIX, MIDDLE = MARKS = ("<P>", "<S>", "<M>")
 #: A unit is a run of ASCII letters or one other character; here in terms of UTF-8 bytes.
-UNIT = r"([A-Za-z]+|[\x00-\x7F]|[\xC0-\xFF][\x80-\xBF]*)"
+UNIT = r"[A-Za-z]+|[\x00-\x7F]|[\xC0-\xFF][\x80-\xBF]*"
 #: A byte that no UTF-8 text holds.
 _EDGE = b"\xff"
 _RESULT = "struct<units:bigint,form:string,output:string,prefix_chars:bigint,middle_chars:bigint>"
@@ -31,7 +31,7 @@ def _joined(units: pa.Array, chosen: pa.Array, lengths: pa.Array) -> pa.Array:
 
 
 def _rearranged(texts: pa.Array, form: pa.Array, first: pa.Array, second: pa.Array) -> pa.Array:
-    marked = pc.replace_substring_regex(texts.cast(pa.binary()), pattern=UNIT, replacement=rb"\1" + _EDGE)
+    marked = pc.replace_substring_regex(texts.cast(pa.binary()), pattern=UNIT, replacement=rb"\0" + _EDGE)
     lists = pc.split_pattern(marked, pattern=_EDGE)
     # Every unit is followed by an edge, so each list ends in one empty value more than it has units.
     sizes = pc.list_value_length(lists).cast(pa.int64())

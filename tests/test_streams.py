@@ -92,3 +92,33 @@ def test_both_sides_are_reported_when_one_came_too_late(spark, tmp_path):
         ("early", "pay_without_receipt"), ("early", "receipt_without_pay"),
         ("late", "pay_without_receipt"), ("late", "receipt_without_pay"), ("other", "matched"),
     ]
+
+
+def test_the_last_events_count_once_whatever_follows(spark, tmp_path):
+    login = lambda seq, at, kind="fail": {"seq": seq, "user_id": 1, "event_type": kind, "epoch_s": START + at}
+    source, out = str(tmp_path / "logins"), str(tmp_path / "pairs")
+    land(spark, source, "login_events", [login(1, 0), login(2, 2), login(4, 4)])
+    pairs = lambda: sorted((r["first_seq"], r["last_seq"]) for r in jobs.login_fail_pairs_stream(spark, source, out).collect())
+    assert pairs() == [(1, 2), (2, 4)]
+    land(spark, source, "login_events", [login(5, 3, "success"), login(6, 5)])
+    assert pairs() == [(1, 2), (4, 6)], "the event between arrived in time"
+    land(spark, source, "login_events", [login(7, 90), login(8, 91)])
+    assert pairs() == [(1, 2), (4, 6), (7, 8)]
+
+    order = lambda seq, kind, at, tx=None: {"seq": seq, "order_id": 1, "event_type": kind, "epoch_s": START + at, "tx_id": tx}
+    source, out = str(tmp_path / "orders"), str(tmp_path / "status")
+    land(spark, source, "order_events", [order(1, "create", 0), order(2, "pay", 30), order(3, "pay", 30)])
+    for _ in range(2):
+        got = jobs.order_payment_status_stream(spark, source, out).collect()
+        assert sorted((r["event_seq"], r["status"]) for r in got) == [(2, "paid"), (3, "late_pay")]
+        land(spark, source, "order_events", [order(4, "modify", 5000)])
+
+
+def test_a_receipt_of_the_last_second_matches(spark, tmp_path):
+    pay = {"seq": 1, "order_id": 5, "event_type": "pay", "tx_id": "a", "epoch_s": START}
+    orders, receipts, out = (str(tmp_path / d) for d in ("orders", "receipts", "out"))
+    land(spark, orders, "order_events", [pay])
+    land(spark, receipts, "receipts", [{"seq": 1, "tx_id": "a", "pay_channel": "card", "epoch_s": START + 1}])
+    for _ in range(2):
+        got = jobs.pay_receipt_reconcile_stream(spark, orders, receipts, out).collect()
+        assert [(r["tx_id"], r["status"], r["order_id"]) for r in got] == [("a", "matched", 5)]

@@ -27,9 +27,12 @@ def _events(spark, source, table, files_per_batch, delay):
 
 
 def _detect(events, keys, detector, schema, fields, out: Output, route_by=None):
+    """Runs ``detector``; returns its table and what follows from the log's last events, which time hasn't passed yet."""
+    spark = events.sparkSession
     detected = stateful.ordered_stream(events, keys, detector, schema, fields, delay=None)
     run(detected, out.result, out.checkpoint(), partition_by=[route_by] if route_by else None)
-    return events.sparkSession.read.schema(schema).parquet(out.result).select(*detector.columns)
+    written = spark.read.schema(schema).parquet(out.result).select(*detector.columns)
+    return written.unionByName(stateful.undecided(spark, out.checkpoint(), detector, schema))
 
 
 _PAIRS = "user_id long, first_seq long, first_ts timestamp, last_seq long, last_ts timestamp"

@@ -22,7 +22,7 @@ import sys
 from collections.abc import Iterator
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The processors run in executor Python workers; ship this module's code with
@@ -122,6 +122,35 @@ def ordered_stream(
     )
 
 
+def undecided(spark: SparkSession, checkpoint: str, detector: Detector, output_schema: str) -> DataFrame:
+    """What ``detector`` finds in the events that a stopped stream still holds back.
+
+    A stream releases an event once the watermark has passed it, so the events
+    of a log's last seconds stay in its state. This reads that state as a table
+    and takes each key's events through the detector. The state is left as it
+    is: when more of the log arrives, the stream decides these events itself,
+    with whatever arrived between them. Nothing that waits for time to pass, such
+    as an unpaid order, is reported here.
+    """
+    operators = spark.read.format("state-metadata").load(checkpoint)
+    number = operators.where(F.col("operatorName") == "applyInPandasWithState").first()["operatorId"]
+    state = spark.read.format("statestore").option("operatorId", number).load(checkpoint)
+    held = state.where(F.col("value.groupState.buffer") != "[]").select("key", "value.groupState.*")
+
+    def decide(frames: Iterator) -> Iterator:
+        import pandas as pd
+
+        for frame in frames:
+            out: list[tuple] = []
+            for key, buffer, memo in frame.itertuples(index=False, name=None):
+                memo, names = json.loads(memo), tuple(dict(key).values())
+                for event in sorted(json.loads(buffer), key=lambda e: (e[0], e[1])):
+                    out.extend(detector.step(memo, event, names))
+            yield pd.DataFrame(out, columns=detector.columns)
+
+    return held.mapInPandas(decide, output_schema)
+
+
 def _ts(us: int | None):
     import pandas as pd
 

@@ -6,11 +6,15 @@ The rows are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tidemark.sources.tables import SCHEMAS
-from tidemark.streaming import aggregates, jobs
+from tidemark.operators.traffic import hot_items
+from tidemark.sources.merged import MergedTable
+from tidemark.streaming import aggregates, jobs, rankings
 
 START = 1_762_128_000  # a full hour
 DAY = 86_400
@@ -122,3 +126,44 @@ def test_a_receipt_of_the_last_second_matches(spark, tmp_path):
     for _ in range(2):
         got = jobs.pay_receipt_reconcile_stream(spark, orders, receipts, out).collect()
         assert [(r["tx_id"], r["status"], r["order_id"]) for r in got] == [("a", "matched", 5)]
+
+
+def test_changes_add_up_to_the_rankings_at_every_point(spark, tmp_path):
+    random.seed(5)
+    views = [
+        {"seq": i, "behavior": random.choice(["pv", "pv", "pv", "buy"]), "item_id": random.randrange(12), "epoch_s": START + 40 * i - random.randrange(90)}
+        for i in range(1, 400)
+    ]
+    source, out = str(tmp_path / "in"), str(tmp_path / "out")
+    for start in range(0, len(views), 80):
+        land(spark, source, "behavior_log", views[max(0, start - 5) : start + 80])  # some records come twice
+        changes = rankings.hot_items_changes_stream(spark, source, out)
+    rows = changes.collect()
+    table = spark.createDataFrame([(v["seq"], v["behavior"], v["item_id"], v["epoch_s"]) for v in views], "seq long, behavior string, item_id long, epoch_s long")
+    now = set()
+    for upto in sorted({r["upto_seq"] for r in rows}):
+        for is_add in (False, True):
+            for r in rows:
+                if r["upto_seq"] == upto and r["is_add"] == is_add:
+                    (now.add if is_add else now.remove)(tuple(r)[2:])
+        seen = table.where(F.col("seq") <= upto).withColumn("ts", F.timestamp_seconds("epoch_s"))
+        assert now == {tuple(r) for r in hot_items(seen).select("window_end", "rank", "item_id", "cnt").collect()}
+    assert len({r["upto_seq"] for r in rows}) == 5
+
+
+def test_merged_tables_replace_keys_and_drop_what_they_replaced(spark, tmp_path):
+    path = str(tmp_path / "table")
+    new = lambda: MergedTable(spark, path, "day int, k int, v string", ["day", "k"], "day")
+    rows = lambda *r: spark.createDataFrame(r, "day int, k int, v string")
+    table = new()
+    assert table.read().count() == 0 and table.last_version() == -1
+    table.merge(rows((1, 1, "a"), (1, 1, "b"), (2, 1, "c")))
+    for version, value in enumerate("defg", 1):
+        table.merge(rows((1, 1, value)), version)
+        table.merge(rows((1, 1, value)), version)  # run again after a failure
+    assert sorted(map(tuple, new().read().collect())) == [(1, 1, "g"), (2, 1, "c")]
+    assert sorted(p.name for p in (tmp_path / "table" / "part=1").iterdir()) == ["version=3", "version=4"]
+    new().merge(rows((1, 2, "h")))
+    assert sorted(map(tuple, new().read().collect())) == [(1, 1, "g"), (1, 2, "h"), (2, 1, "c")]
+    new().merge(rows())
+    assert new().last_version() == 5

@@ -6,9 +6,12 @@ tables (DuckDB dialect); the tests compare each job with its statement.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark import session
 from tidemark.operators import traffic
 from tidemark.operators.patterns import match_followed_by
 from tidemark.operators.ranking import ranking_changelog, top_n
@@ -16,6 +19,7 @@ from tidemark.operators.sequence import prior_max
 from tidemark.operators.windows import windowed_count
 from tidemark.plans.common import deliver, events, raw
 from tidemark.sources.access import parse_access_log, quarantine_access_log, requests
+from tidemark.sources.merged import MergedTable
 from tidemark.sources.tables import distinct_records
 
 # --- behaviour log --------------------------------------------------------
@@ -211,13 +215,23 @@ def running_unique_visitors_job(spark: SparkSession, data_dir: str) -> DataFrame
     """Bitmap unique visitors per hour, updated after every view; the latest value per hour.
 
     The per-view running values are reduced to the newest one per hour, which
-    is the hour's whole bitmap count, and kept as the hourly table.
+    is the hour's whole bitmap count. They are merged into a table that belongs
+    to the log's folder: run again, the job finds it and replaces the hours
+    that have changed, so nothing counts twice.
     """
+    name = hashlib.sha256(data_dir.encode()).hexdigest()[:16]
+    return keep_unique_visitors(spark, data_dir, f"{session.checkpoint_root(spark)}/unique_visitors/{name}")
+
+
+def keep_unique_visitors(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Merges the hourly bitmap visitor counts of a log into the table at ``table``; returns the table."""
     running = traffic.running_unique_visitors(behavior(spark, data_dir))
-    latest = running.groupBy("window_end").agg(
-        F.max_by("uv", F.struct("ts", "seq")).alias("uv")
-    )
-    return deliver(spark, latest, "running_unique_visitors")
+    latest = running.groupBy("window_end").agg(F.max_by("uv", F.struct("ts", "seq")).alias("uv"))
+    hours = MergedTable(spark, table, "window_end timestamp, uv long", ["window_end"], "date(window_end)")
+    new = latest.join(hours.read(), ["window_end", "uv"], "left_anti").persist()
+    hours.merge(new)
+    new.unpersist()
+    return hours.read()
 
 
 def hot_items_sql_changelog_job(spark: SparkSession, data_dir: str) -> DataFrame:

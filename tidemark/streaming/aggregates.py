@@ -18,16 +18,11 @@ from tidemark.functions.time import duration_micros, event_time, floor_to, micro
 from tidemark.operators.ranking import top_n
 from tidemark.operators.windows import windowed_count
 from tidemark.sources import sinks
-from tidemark.sources.access import parse_access_log, requests
 from tidemark.sources.tables import read_table_stream
 from tidemark.streaming.dedup import windows_of_records
 from tidemark.streaming.runner import Output, run, run_batches
 
 
-def _spark_duration(value: str) -> str:
-    return f"{duration_micros(value)} microseconds"
-
-
 def pane_sliding_counts(
     stream: DataFrame,
     keys: list[str],
@@ -244,59 +239,6 @@ def channel_arrivals_stream(
     return pane_sliding_counts(e.select("seq", "channel", "behavior", "ts"), ["channel", "behavior"], Output(out))
 
 
-def hot_urls_stream(
-    spark: SparkSession,
-    source: str,
-    out: str,
-    files_per_batch: int | None = None,
-    n: int = 5,
-    delay: str = "2 seconds",
-    lateness: str = "1 minute",
-) -> DataFrame:
-    """The hot URL ranking over a stream of access log files, revised while late lines count.
-
-    Counts per (url, window) run in update mode and stay open until event time
-    passes the window end by ``delay + lateness``. Each micro-batch stores the
-    revised counts, re-ranks the windows it touched from all counts stored so
-    far, and stores those rankings; both writes are keyed by the batch id, so
-    a replayed batch changes nothing. The table's answer per window is the
-    ranking of the newest batch that touched it.
-    """
-    o = Output(out)
-    counts_path, ranks_path = o.table("counts"), o.table("rankings")
-    lines = read_table_stream(spark, source, "access_log", files_per_batch)
-    r = requests(parse_access_log(lines)).select("url", "ts")
-    hold = duration_micros(delay) + duration_micros(lateness)
-    r = r.withWatermark("ts", f"{hold} microseconds")
-    w = F.window("ts", _spark_duration("10 minutes"), _spark_duration("5 seconds"))
-    counts = r.groupBy("url", w.alias("_w")).agg(F.count(F.lit(1)).alias("cnt"))
-    counts = counts.select("url", F.col("_w.end").alias("window_end"), "cnt")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        sinks.upsert_window_metrics(batch, counts_path, ["url", "window_end"], "batch_id", batch_id)
-        touched = batch.select("window_end").distinct()
-        stored = batch.sparkSession.read.parquet(counts_path).where(F.col("batch_id") <= batch_id)
-        current = (
-            stored.join(touched, "window_end", "left_semi")
-            .groupBy("url", "window_end")
-            .agg(F.max_by("cnt", "batch_id").alias("cnt"))
-        )
-        ranking = top_n(current, ["window_end"], "url", n)
-        ranking.write.mode("overwrite").parquet(f"{ranks_path}/batch_id={batch_id}")
-
-    run_batches(counts, handle, o.checkpoint(), "update")
-    return latest_rankings(spark, ranks_path)
-
-
-def latest_rankings(spark: SparkSession, path: str) -> DataFrame:
-    """Per window, the ranking stored by the newest batch that touched it."""
-    stored = spark.read.parquet(path)
-    newest = stored.groupBy("window_end").agg(F.max("batch_id").alias("batch_id"))
-    return stored.join(newest, ["window_end", "batch_id"]).select("window_end", "rank", "url", "cnt")
-
-
 def running_unique_visitors_stream(
     spark: SparkSession, source: str, out: str, files_per_batch: int | None = None, bits: int = 30
 ) -> DataFrame:

@@ -137,16 +137,16 @@ def test_pairs_inclusive_and_strict(spark):
     df = logins_df(spark, [(1, 1, "fail", BASE), (2, 1, "fail", BASE + 2)])
     assert logins.login_fail_pairs(df, "2 seconds").count() == 1
     fail = logins.is_failure()
-    assert match_strict_sequence(df, "user_id", fail, fail, "2 seconds").count() == 0
+    assert match_strict_sequence(df, "user_id", [fail, fail], "2 seconds").count() == 0
     close = logins_df(spark, [(1, 1, "fail", BASE), (2, 1, "fail", BASE + 1)])
-    assert match_strict_sequence(close, "user_id", fail, fail, "2 seconds").count() == 1
+    assert match_strict_sequence(close, "user_id", [fail, fail], "2 seconds").count() == 1
 
 
 def test_a_success_between_failures_in_one_second_breaks_them(spark):
     df = logins_df(spark, [(1, 1, "fail", BASE), (2, 1, "success", BASE + 1), (3, 1, "fail", BASE + 1)])
     fail = logins.is_failure()
     assert logins.login_fail_pairs(df).count() == 0
-    assert match_strict_sequence(df, "user_id", fail, fail).count() == 0
+    assert match_strict_sequence(df, "user_id", [fail, fail]).count() == 0
     assert match_consecutive(df, "user_id", fail, 2, "5 seconds").count() == 0
     assert logins.login_fail_bursts(df).count() == 0
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import logins, traffic
 from tidemark.operators.grouped import map_sorted_groups
+from tidemark.operators.patterns import match_run_then, match_strict_sequence
 from tidemark.operators.sequence import nearest, prior_max, running_count
 from tidemark.operators.windows import windowed_count
 
@@ -176,3 +177,38 @@ def test_sorted_groups_span_batches(spark, per_batch):
     assert {r.k: (r.n, r.s, r.first) for r in got} == want
     assert len(got) == len(want)
     assert all(r.ordered for r in got)
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_patterns_of_several_steps_match_a_search(spark, seed):
+    rows = random_events(seed)
+    kinds = ["fail", "fail", "success", "fail"]
+    want = set()
+    for key, evs in by_key(rows).items():
+        for i in range(len(evs) - 3):
+            part = evs[i : i + 4]
+            if [e[2] for e in part] == kinds and part[-1][3] - part[0][3] < 4:
+                want.add((key, part[0][0], part[-1][0]))
+    steps = [F.col("event_type") == k for k in kinds]
+    got = match_strict_sequence(frame(spark, rows + rows[:40]), "user_id", steps, "4 seconds")
+    assert want and {(r["user_id"], r["first_seq"], r["last_seq"]) for r in got.collect()} == want
+    single = match_strict_sequence(frame(spark, rows), "user_id", steps[:1])
+    assert single.count() == sum(r[2] == "fail" for r in rows)
+
+
+@pytest.mark.parametrize("seed", [3, 4])
+def test_runs_of_any_length_match_a_walk(spark, seed):
+    rows = random_events(seed) + [(1000 + i, 9, "fail", BASE + 2 * i) for i in range(90)] + [(2000, 9, "success", BASE + 180)]
+    want = set()
+    for key, evs in by_key(rows).items():
+        run = []
+        for e in evs:
+            if run and e[3] - run[-1][3] > 2:
+                run = []
+            if e[2] == "success" and len(run) >= 3:
+                want.add((e[0], key, run[0][3] - BASE, len(run)))
+            run = [*run, e] if e[2] == "fail" else []
+    fail, success = (F.col("event_type") == k for k in ("fail", "success"))
+    got = match_run_then(frame(spark, rows + rows[:40]), "user_id", fail, success, "2 seconds", 3).withColumn("at", F.unix_seconds("first_ts") - BASE)
+    assert (2000, 9, 0, 90) in want
+    assert {(r["seq"], r["user_id"], r["at"], r["run_length"]) for r in got.collect()} == want

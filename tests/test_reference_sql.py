@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import assert_same, data_dir, duck
-from tidemark.plans import ingest, logins, marketing, orders, traffic
+from tidemark.plans import ingest, lateness, logins, marketing, orders, traffic
 
 CASES = [
     (traffic.hot_items_job, traffic.HOT_ITEMS_SQL),
@@ -28,6 +28,13 @@ CASES = [
     (traffic.url_unique_visitors_hourly, traffic.URL_UNIQUE_VISITORS_HOURLY_SQL),
     (traffic.hot_urls_job, traffic.HOT_URLS_SQL),
     (traffic.visits_job, traffic.VISITS_SQL),
+    (traffic.visitor_retention_job, traffic.VISITOR_RETENTION_SQL),
+    (marketing.channel_installs_job, marketing.CHANNEL_INSTALLS_SQL),
+    (orders.refunds_due_job, orders.REFUNDS_DUE_SQL),
+    (lateness.late_records_by_delay_job, lateness.LATE_RECORDS_SQL),
+    (traffic.purchase_funnel_job, traffic.PURCHASE_FUNNEL_SQL),
+    (marketing.ad_purchases_job, marketing.AD_PURCHASES_SQL),
+    (logins.login_break_ins_job, logins.LOGIN_BREAK_INS_SQL),
     (marketing.ad_clicks_by_province_job, marketing.AD_CLICKS_BY_PROVINCE_SQL),
     (marketing.capped_ad_clicks_job, marketing.CAPPED_AD_CLICKS_SQL),
     (marketing.hot_ads_by_province_capped, marketing.HOT_ADS_BY_PROVINCE_CAPPED_SQL),

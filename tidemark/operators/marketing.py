@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.time import local_day
+from tidemark.functions.time import duration_micros, local_day
 from tidemark.operators.ranking import top_n
-from tidemark.operators.sequence import running_count
+from tidemark.operators.sequence import nearest, running_count
 from tidemark.operators.windows import tumbling_window_end, windowed_count
 from tidemark.sources.tables import distinct_records
 
@@ -139,3 +139,45 @@ def channel_behavior_counts(
 def with_processing_time(df: DataFrame, column: str = "ts") -> DataFrame:
     """Replaces event time with arrival time: one clock reading per (micro-)batch."""
     return df.withColumn(column, F.current_timestamp())
+
+
+def credited_purchases(clicks: DataFrame, purchases: DataFrame, within: str = "1 day") -> DataFrame:
+    """Every purchase with the ad of its user's last click, at most ``within`` earlier.
+
+    Both logs hold ``user_id, ts, seq``, without repeated records; ``clicks`` also
+    ``ad_id``. They are stacked and scanned in time order by user and minute, so
+    a user with very many clicks is spread over tasks. Of clicks in one second
+    the last one counts, and a click in the second of the purchase comes before
+    it. Output: ``seq, user_id, ts, ad_id``; purchases without a click are left out.
+    """
+    place = lambda kind: F.struct(F.lit(kind).alias("kind"), "seq").alias("place")
+    clicked = clicks.select("user_id", "ts", place(0), "ad_id")
+    bought = purchases.select("user_id", "ts", place(1), F.lit(None).cast("long").alias("ad_id"))
+    is_click = F.col("place.kind") == 0
+    found = nearest(clicked.unionByName(bought), ["user_id"], "ts", "place", ["ad_id"], where=is_click, name="click")
+    gap = F.unix_micros("ts") - F.unix_micros("click.ts")
+    credited = found.where((F.col("place.kind") == 1) & (gap <= duration_micros(within)))
+    return credited.select("place.seq", "user_id", "ts", "click.ad_id")
+
+
+def ad_purchases(clicks: DataFrame, purchases: DataFrame, within: str = "1 day") -> DataFrame:
+    """Per ad its clicks and the purchases credited to them: ``ad_id, clicks, purchases``."""
+    credited = credited_purchases(clicks, purchases, within).groupBy("ad_id").agg(F.count("*").alias("purchases"))
+    per_ad = clicks.groupBy("ad_id").agg(F.count("*").alias("clicks")).join(credited, "ad_id", "left")
+    return per_ad.select("ad_id", "clicks", F.coalesce("purchases", F.lit(0)).alias("purchases"))
+
+
+def channel_installs(df: DataFrame, dedup_key: str = "seq") -> DataFrame:
+    """Per channel its clicks, those that a download follows directly, and those that an install follows then.
+
+    ``channel, clicks, downloads, installs``. All of a device's events count as
+    neighbours, whatever their channel.
+    """
+    log = distinct_records(df.select(dedup_key, "user_id", "ts", "channel", "behavior"), dedup_key)
+    for name, fields in (("next", ["behavior"]), ("later", ["next"])):
+        log = nearest(log, ["user_id"], "ts", dedup_key, fields, "next", name=name)
+    downloaded = F.coalesce(F.col("next.behavior") == "DOWNLOAD", F.lit(False))
+    return log.where("behavior = 'CLICK'").groupBy("channel").agg(
+        F.count("*").alias("clicks"), F.count_if(downloaded).alias("downloads"),
+        F.count_if(downloaded & (F.col("later.next.behavior") == "INSTALL")).alias("installs"),
+    )

@@ -207,3 +207,22 @@ def order_settlement(
         "receipt_ts",
         F.col("_mtx").isNotNull().alias("settled"),
     )
+
+
+def refunds_due(events: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Confirmed payments of cancelled orders: ``order_id, tx_id, cancel_ts, pay_ts, pay_channel``.
+
+    An order is cancelled unless it was created again after its last cancel. A
+    payment may come before or after it, and is confirmed by any receipt of its
+    transaction; the first receipt names the channel. Every step keeps one first
+    or last record a key, which combines in parts and takes redelivered copies.
+    """
+    at = F.struct("ts", "seq")
+    of = lambda kind: F.when(F.col("event_type") == kind, at)
+    ends = events.groupBy("order_id").agg(F.max(of("cancel")).alias("cancelled"), F.max(of("create")).alias("created"))
+    ends = ends.where("cancelled IS NOT NULL AND (created IS NULL OR created < cancelled)")
+    pays = events.where("event_type = 'pay' AND tx_id <> ''").groupBy("order_id", "tx_id").agg(F.min("ts").alias("pay_ts"))
+    first = receipts.groupBy("tx_id").agg(F.min_by("pay_channel", at).alias("pay_channel"))
+    return pays.join(ends, "order_id").join(first, "tx_id").select(
+        "order_id", "tx_id", F.col("cancelled.ts").alias("cancel_ts"), "pay_ts", "pay_channel"
+    )

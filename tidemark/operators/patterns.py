@@ -1,13 +1,16 @@
 """Event patterns over each key's events in ``(ts, seq)`` order.
 
-Three pattern shapes are offered as DataFrame operators taking ``Column``
+Four pattern shapes are offered as DataFrame operators taking ``Column``
 predicates: a strict sequence of adjacent steps, a run of adjacent matching
-events, and an event followed (not necessarily directly) by another. Matches
-may overlap; every starting event is tried.
+events, a run of any length that ends in another event, and an event followed
+(not necessarily directly) by another. All but the runs of any length may
+overlap; every starting event is tried.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -76,36 +79,66 @@ def match_consecutive(
 def match_strict_sequence(
     df: DataFrame,
     key: str,
-    first: Column,
-    second: Column,
+    steps: Sequence[Column],
     within: str = "2 seconds",
     seq: str = "seq",
     dedup_key: str | None = "seq",
 ) -> DataFrame:
-    """Two adjacent events of a key, the first satisfying ``first`` and the
-    next ``second``, less than ``within`` apart.
+    """Adjacent events of a key that satisfy ``steps`` one after the other, all
+    less than ``within`` apart.
 
-    Output: ``key, first_seq, first_ts, last_seq, last_ts``.
+    Matches are built from the end: an event that fits a step takes over the
+    match of its next event if that fits the rest. Output: ``key, first_seq,
+    first_ts, last_seq, last_ts``.
     """
-    events = df.select(
-        seq,
+    fits = [F.coalesce(step, F.lit(False)).alias(f"_fits_{i}") for i, step in enumerate(steps)]
+    events = distinct_records(df.select(seq, key, "ts", *fits), dedup_key)
+    *earlier, last = (F.col(f"_fits_{i}") for i in range(len(steps)))
+    found = events.withColumn("_end", F.when(last, F.struct(F.col("ts").alias("ts"), F.col(seq).alias("seq"))))
+    for fit in reversed(earlier):
+        found = nearest(found, [key], "ts", seq, ["_end"], "next", name="_next")
+        found = found.withColumn("_end", F.when(fit, F.col("_next._end"))).drop("_next")
+    span = F.unix_micros("_end.ts") - F.unix_micros("ts")
+    return found.where(span < F.lit(duration_micros(within))).select(
         key,
-        "ts",
-        F.coalesce(first, F.lit(False)).alias("_a"),
-        F.coalesce(second, F.lit(False)).alias("_b2"),
-    )
-    events = distinct_records(events, dedup_key)
-    with_prev = nearest(events, [key], "ts", seq, fields=["_a"], name="_prev")
-    gap = F.unix_micros("ts") - F.unix_micros(F.col("_prev.ts"))
-    hits = with_prev.where(
-        F.col("_b2") & F.col("_prev._a") & (gap < F.lit(duration_micros(within)))
+        F.col(seq).alias("first_seq"),
+        F.col("ts").alias("first_ts"),
+        F.col("_end.seq").alias("last_seq"),
+        F.col("_end.ts").alias("last_ts"),
     )
-    return hits.select(
-        key,
-        F.col("_prev.seq").alias("first_seq"),
-        F.col("_prev.ts").alias("first_ts"),
-        F.col(seq).alias("last_seq"),
-        F.col("ts").alias("last_ts"),
+
+
+def match_run_then(
+    df: DataFrame,
+    key: str,
+    repeated: Column,
+    then: Column,
+    gap: str = "2 seconds",
+    least: int = 2,
+    seq: str = "seq",
+    dedup_key: str | None = "seq",
+    fields: Sequence[str] = (),
+) -> DataFrame:
+    """Runs of at least ``least`` ``repeated`` events of a key, of any length,
+    directly followed by a ``then`` event.
+
+    Each event of the run lies at most ``gap`` before the event behind it. An
+    event is numbered by how often such a chain broke up to it, so a run and
+    what ends it share a number and are combined by a partial aggregation: even
+    a run that holds much of the log meets in no single task. Output: ``seq,
+    key, first_ts, then_ts, run_length`` and ``fields`` of the ``then`` event.
+    """
+    flags = {"_repeated": repeated, "_then": then}
+    events = df.select(seq, key, "ts", *fields, *(F.coalesce(c, F.lit(False)).alias(n) for n, c in flags.items()))
+    events = nearest(distinct_records(events, dedup_key), [key], "ts", seq, ["_repeated"], name="_previous")
+    near = F.unix_micros("ts") - F.unix_micros("_previous.ts") <= duration_micros(gap)
+    breaks = F.when(F.col("_previous._repeated") & near, 0).otherwise(1)
+    chains = running_count(events.withColumn("_breaks", breaks), [key], "ts", seq, "_breaks", name="_chain")
+    last = F.max(F.struct("ts", F.col(seq).alias("seq"), "_then", *fields)).alias("_last")
+    runs = chains.groupBy(key, "_chain").agg(last, F.min("ts").alias("first_ts"), (F.count("*") - 1).alias("run_length"))
+    return runs.where(F.col("_last._then") & (F.col("run_length") >= least)).select(
+        F.col("_last.seq").alias(seq), key, "first_ts", F.col("_last.ts").alias("then_ts"), "run_length",
+        *(F.col(f"_last.{f}").alias(f) for f in fields),
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.hashing import bitmap_offset
-from tidemark.functions.time import duration_micros
+from tidemark.functions.time import duration_micros, local_day
 from tidemark.operators.ranking import top_n
 from tidemark.operators.sequence import running_count
 from tidemark.operators.windows import tumbling_window_end, windowed_count
@@ -250,3 +250,42 @@ def running_unique_visitors(
     )
     out = running_count(flagged, ["window_end"], "ts", dedup_key, weight="_new", name="uv")
     return out.select(dedup_key, "window_end", "ts", "uv")
+
+
+def purchase_funnel(df: DataFrame, dedup_key: str = "seq") -> DataFrame:
+    """Per item its viewers, those who then put it in the cart, and those who then bought it.
+
+    ``item_id, viewers, carters, buyers``, for items with a viewer. A visitor
+    got to the cart if their last cart comes after their first view, and bought
+    if a cart lies between their first view and their last purchase. These ends
+    combine in parts, so no visitor's records are gathered; only carts are
+    looked at again.
+    """
+    log = distinct_records(df.where("user_id IS NOT NULL").select(dedup_key, "user_id", "item_id", "behavior", "ts"), dedup_key)
+    at, pair = F.struct("ts", dedup_key), ["user_id", "item_id"]
+    of = lambda kind: F.when(F.col("behavior") == kind, at)
+    ends = log.where(F.col("behavior").isin("pv", "buy")).groupBy(*pair).agg(
+        F.min(of("pv")).alias("viewed"), F.max(of("buy")).alias("bought")
+    ).where(F.col("viewed").isNotNull())
+    carts = log.where(F.col("behavior") == "cart").select(*pair, at.alias("cart")).join(ends, pair)
+    carts = carts.where(F.col("cart") > F.col("viewed")).groupBy(*pair).agg(
+        F.max(F.coalesce(F.col("bought") > F.col("cart"), F.lit(False))).alias("buyer")
+    )
+    visitors = ends.join(carts, pair, "left")
+    return visitors.groupBy("item_id").agg(
+        F.count("*").alias("viewers"), F.count("buyer").alias("carters"), F.count_if("buyer").alias("buyers")
+    )
+
+
+def visitor_retention(df: DataFrame, utc_offset: str = "+08:00") -> DataFrame:
+    """Of the visitors who first came on a day, how many were active on it and on each later day.
+
+    ``first_day, days_later, visitors``. A visitor's days are few and are kept
+    as a set, so one shuffle on the visitor does. Records without a visitor
+    and those of a clock that was reset to 0 are left out.
+    """
+    active = df.where((F.col("user_id").isNotNull()) & (F.unix_seconds("ts") != 0))
+    days = active.groupBy("user_id").agg(F.collect_set(local_day("ts", utc_offset)).alias("days"))
+    visits = days.select(F.array_min("days").alias("first_day"), F.explode("days").alias("day"))
+    later = F.datediff("day", "first_day").alias("days_later")
+    return visits.groupBy("first_day", later).agg(F.count("*").alias("visitors"))

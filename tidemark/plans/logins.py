@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.time import utc_day
 from tidemark.operators import logins
-from tidemark.operators.patterns import match_consecutive, match_strict_sequence
+from tidemark.operators.patterns import match_consecutive, match_run_then, match_strict_sequence
 from tidemark.plans.common import deliver, events
 
 _LOGINS_SQL = """
@@ -78,6 +78,18 @@ SELECT user_id, CAST(first_ts AS DATE) AS day, count(*) AS bursts, sum(fail_coun
 FROM bursts GROUP BY ALL
 """
 
+LOGIN_BREAK_INS_SQL = """
+WITH e AS (SELECT DISTINCT seq, user_id, ip, event_type, epoch_s FROM login_events),
+p AS (SELECT *, lag(event_type) OVER w = 'fail' AND epoch_s - lag(epoch_s) OVER w <= 2 AS linked
+      FROM e WINDOW w AS (PARTITION BY user_id ORDER BY epoch_s, seq)),
+c AS (SELECT *, count(*) FILTER (WHERE linked IS NOT TRUE)
+               OVER (PARTITION BY user_id ORDER BY epoch_s, seq) AS chain FROM p),
+g AS (SELECT user_id, chain, min(epoch_s) AS first_s, count(*) - 1 AS fail_count FROM c GROUP BY ALL)
+SELECT seq, user_id, ip, make_timestamp(first_s * 1000000) AS first_fail_ts,
+       make_timestamp(epoch_s * 1000000) AS success_ts, fail_count
+FROM c JOIN g USING (user_id, chain) WHERE event_type = 'success' AND fail_count >= 2
+"""
+
 
 def login_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return events(spark, data_dir, "login_events")
@@ -92,7 +104,7 @@ def login_fail_pairs_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def login_fail_strict_pairs_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pattern: a failed login directly followed by another less than 2 s later."""
     fail = logins.is_failure()
-    m = match_strict_sequence(login_events(spark, data_dir), "user_id", fail, fail, "2 seconds")
+    m = match_strict_sequence(login_events(spark, data_dir), "user_id", [fail, fail], "2 seconds")
     return deliver(spark, m, "login_fail_strict_pairs")
 
 
@@ -124,3 +136,15 @@ def login_fail_bursts_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return bursts.groupBy("user_id", utc_day("first_ts").alias("day")).agg(
         F.count(F.lit(1)).alias("bursts"), F.sum("fail_count").alias("failures")
     )
+
+
+def login_break_ins_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logins that succeed right after two or more failures in a row, each at
+    most 2 s before the next: accounts whose password was guessed."""
+    success = F.col("event_type") == "success"
+    runs = match_run_then(login_events(spark, data_dir), "user_id", logins.is_failure(), success, "2 seconds", fields=["ip"])
+    alerts = runs.select(
+        "seq", "user_id", "ip", F.col("first_ts").alias("first_fail_ts"), F.col("then_ts").alias("success_ts"),
+        F.col("run_length").alias("fail_count"),
+    )
+    return deliver(spark, alerts, "login_break_ins")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import marketing
 from tidemark.operators.windows import windowed_count
 from tidemark.plans.common import deliver, deliver_side, events
+from tidemark.sources.tables import distinct_records
 
 # Local day of a click: the calendar day at UTC+08:00.
 _CLICKS_NUMBERED_SQL = """
@@ -51,6 +52,19 @@ SELECT channel, behavior, make_timestamp((s - s % 5 + 5 * k) * 1000000) AS windo
 FROM e, range(1, 721) t(k) GROUP BY ALL
 """
 
+AD_PURCHASES_SQL = """
+WITH c AS (SELECT DISTINCT seq, user_id, ad_id, epoch_s FROM ad_clicks),
+v AS (SELECT * FROM c QUALIFY row_number() OVER (
+        PARTITION BY user_id, ad_id, (epoch_s + 28800) // 86400 ORDER BY epoch_s, seq) < 100),
+b AS (SELECT DISTINCT seq, user_id, epoch_s FROM behavior_log WHERE behavior = 'buy' AND user_id IS NOT NULL),
+credited AS (SELECT b.seq, v.ad_id
+             FROM b JOIN v ON b.user_id = v.user_id AND v.epoch_s BETWEEN b.epoch_s - 86400 AND b.epoch_s
+             QUALIFY row_number() OVER (PARTITION BY b.seq ORDER BY v.epoch_s DESC, v.seq DESC) = 1),
+p AS (SELECT ad_id, count(*) AS purchases FROM credited GROUP BY ad_id)
+SELECT ad_id, count(*) AS clicks, coalesce(any_value(purchases), 0) AS purchases
+FROM v LEFT JOIN p USING (ad_id) GROUP BY ad_id
+"""
+
 
 def clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     return events(spark, data_dir, "ad_clicks")
@@ -105,3 +119,30 @@ def channel_behavior_job(spark: SparkSession, data_dir: str) -> DataFrame:
     seconds, timed by arrival: the whole table arrives at one instant."""
     arrived = marketing.with_processing_time(market(spark, data_dir))
     return marketing.channel_behavior_counts(arrived)
+
+
+def ad_purchases_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ad its valid clicks and the purchases within a day after them, to see which ads sell.
+
+    Clicks beyond the daily cap don't count. A purchase is credited to the ad
+    that its buyer clicked last.
+    """
+    bought = events(spark, data_dir, "behavior_log").where("behavior = 'buy' AND user_id IS NOT NULL")
+    bought = distinct_records(bought.select("seq", "user_id", "ts"))
+    valid = marketing.cap_daily_clicks(clicks(spark, data_dir))
+    return deliver(spark, marketing.ad_purchases(valid, bought), "ad_purchases")
+
+
+CHANNEL_INSTALLS_SQL = """
+WITH e AS (SELECT DISTINCT seq, user_id, behavior, channel, epoch_ms FROM market_events),
+n AS (SELECT *, lead(behavior) OVER w AS second, lead(behavior, 2) OVER w AS third
+      FROM e WINDOW w AS (PARTITION BY user_id ORDER BY epoch_ms, seq))
+SELECT channel, count(*) AS clicks, count(*) FILTER (WHERE second = 'DOWNLOAD') AS downloads,
+       count(*) FILTER (WHERE second = 'DOWNLOAD' AND third = 'INSTALL') AS installs
+FROM n WHERE behavior = 'CLICK' GROUP BY channel
+"""
+
+
+def channel_installs_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per channel, how many clicks led straight to a download and on to an install on the same device."""
+    return deliver(spark, marketing.channel_installs(market(spark, data_dir)), "channel_installs")

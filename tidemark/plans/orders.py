@@ -143,3 +143,22 @@ def reconciliation_hourly_summary(spark: SparkSession, data_dir: str) -> DataFra
     return rec.groupBy(hour.alias("window_end"), "status", "pay_channel").agg(
         F.count(F.lit(1)).alias("n")
     )
+
+
+REFUNDS_DUE_SQL = """
+WITH o AS (SELECT DISTINCT seq, order_id, event_type, tx_id, epoch_s FROM order_events),
+c AS (SELECT order_id, max((epoch_s, seq)) FILTER (WHERE event_type = 'cancel') AS cancelled,
+             max((epoch_s, seq)) FILTER (WHERE event_type = 'create') AS created FROM o GROUP BY order_id),
+p AS (SELECT order_id, tx_id, min(epoch_s) AS paid_s FROM o WHERE event_type = 'pay' AND tx_id <> '' GROUP BY ALL),
+r AS (SELECT tx_id, pay_channel FROM receipts QUALIFY row_number() OVER (PARTITION BY tx_id ORDER BY epoch_s, seq) = 1)
+SELECT order_id, tx_id, make_timestamp(cancelled[1] * 1000000) AS cancel_ts,
+       make_timestamp(paid_s * 1000000) AS pay_ts, pay_channel
+FROM p JOIN c USING (order_id) JOIN r USING (tx_id)
+WHERE cancelled IS NOT NULL AND (created IS NULL OR created < cancelled)
+"""
+
+
+def refunds_due_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments that the provider confirmed for orders that were cancelled, so that the money can be paid back."""
+    due = ops.refunds_due(events(spark, data_dir, "order_events"), events(spark, data_dir, "receipts"))
+    return deliver(spark, due, "refunds_due")

@@ -286,36 +286,36 @@ def cart_then_buy_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- web access log -------------------------------------------------------
 
-_ACCESS_FIELDS_SQL = """
+ACCESS_FIELDS_SQL = """
 WITH f AS (SELECT line_id, string_split(line, ' ') AS p FROM access_log),
 g AS (SELECT line_id, p[1] AS ip, p[2] AS user_id, p[4] AS t, p[6] AS method, p[7] AS url
       FROM f WHERE len(p) >= 7 AND regexp_full_match(p[4], '[0-9]{2}/[0-9]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}')),
 parsed AS (SELECT line_id, ip, user_id, try_strptime(t, '%d/%m/%Y:%H:%M:%S') AS ts, method, url FROM g)
 """
 
-INGEST_ACCESS_LOG_SQL = _ACCESS_FIELDS_SQL + """
+INGEST_ACCESS_LOG_SQL = ACCESS_FIELDS_SQL + """
 SELECT line_id, ip, user_id, ts, method, url FROM parsed WHERE ts IS NOT NULL
 """
 
-QUARANTINE_ACCESS_SQL = _ACCESS_FIELDS_SQL + """
+QUARANTINE_ACCESS_SQL = ACCESS_FIELDS_SQL + """
 SELECT line_id, line FROM access_log
 WHERE line_id NOT IN (SELECT line_id FROM parsed WHERE ts IS NOT NULL)
 """
 
-URL_HIT_COUNTS_SQL = _ACCESS_FIELDS_SQL + """
+URL_HIT_COUNTS_SQL = ACCESS_FIELDS_SQL + """
 , r AS (SELECT url, epoch(ts)::BIGINT AS s FROM parsed WHERE ts IS NOT NULL AND method = 'GET')
 SELECT url, make_timestamp((s - s % 5 + 5 * k) * 1000000) AS window_end, count(*) AS cnt
 FROM r, range(1, 121) t(k) GROUP BY ALL
 """
 
-URL_UNIQUE_VISITORS_HOURLY_SQL = _ACCESS_FIELDS_SQL + """
+URL_UNIQUE_VISITORS_HOURLY_SQL = ACCESS_FIELDS_SQL + """
 , r AS (SELECT url, ip, epoch(ts)::BIGINT AS s FROM parsed WHERE ts IS NOT NULL AND method = 'GET')
 SELECT url, make_timestamp((s - s % 3600 + 3600) * 1000000) AS window_end,
        count(*) AS requests, count(DISTINCT ip) AS visitors
 FROM r GROUP BY ALL
 """
 
-HOT_URLS_SQL = _ACCESS_FIELDS_SQL + """
+HOT_URLS_SQL = ACCESS_FIELDS_SQL + """
 , r AS (SELECT line_id, url, epoch(ts)::BIGINT AS s FROM parsed WHERE ts IS NOT NULL AND method = 'GET'),
 p AS (SELECT *, max(s) OVER (ORDER BY line_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
              AS prior FROM r),
@@ -395,3 +395,34 @@ SELECT user_id, make_timestamp(min(epoch_s) * 1000000) AS start_ts, make_timesta
        count(*) AS events, count(*) FILTER (behavior = 'pv') AS views, count(*) FILTER (behavior = 'buy') AS buys
 FROM numbered GROUP BY user_id, visit
 """
+
+
+PURCHASE_FUNNEL_SQL = """
+WITH e AS (SELECT DISTINCT seq, user_id, item_id, behavior, epoch_s FROM behavior_log WHERE user_id IS NOT NULL),
+v AS (SELECT user_id, item_id, min((epoch_s, seq)) AS at FROM e WHERE behavior = 'pv' GROUP BY ALL),
+c AS (SELECT e.user_id, e.item_id, min((epoch_s, seq)) AS at FROM e JOIN v USING (user_id, item_id)
+      WHERE behavior = 'cart' AND (epoch_s, seq) > v.at GROUP BY ALL),
+b AS (SELECT DISTINCT e.user_id, e.item_id FROM e JOIN c USING (user_id, item_id)
+      WHERE behavior = 'buy' AND (epoch_s, seq) > c.at)
+SELECT item_id, count(*) AS viewers, count(c.at) AS carters, count(b.user_id) AS buyers
+FROM v LEFT JOIN c USING (user_id, item_id) LEFT JOIN b USING (user_id, item_id) GROUP BY item_id
+"""
+
+
+def purchase_funnel_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per item, how many visitors viewed it, then put it in the cart, then bought it."""
+    return deliver(spark, traffic.purchase_funnel(behavior(spark, data_dir)), "purchase_funnel")
+
+
+VISITOR_RETENTION_SQL = """
+WITH d AS (SELECT DISTINCT user_id, CAST(make_timestamp((epoch_s + 28800) * 1000000) AS DATE) AS day
+           FROM behavior_log WHERE user_id IS NOT NULL AND epoch_s <> 0),
+f AS (SELECT user_id, min(day) AS first_day FROM d GROUP BY user_id)
+SELECT first_day, CAST(day - first_day AS INTEGER) AS days_later, count(*) AS visitors
+FROM d JOIN f USING (user_id) GROUP BY ALL
+"""
+
+
+def visitor_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the visitors who first came on a day, how many were active again on each later day."""
+    return deliver(spark, traffic.visitor_retention(behavior(spark, data_dir)), "visitor_retention")

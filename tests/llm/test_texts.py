@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import zlib
 from collections import Counter
 
 import pytest
@@ -13,8 +14,9 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tidemark.llm import collocations, infill, queries, sentencepieces
+from tidemark.llm import collocations, infill, language, near_dedup, packing, queries, sentencepieces, topk, urls
 
+BYTES = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 WORDS = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 PIECES = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 SCHEMA = "doc_id long, text string, lang string, Form int, length string"
@@ -146,3 +148,49 @@ def test_word_ids_are_those_of_the_library(spark, tmp_path):
     got = sorted(tuple(r)[1:] for r in queries.encoded_documents(spark, str(tmp_path)).collect())
     encoded = [library.encode(r["text"] or "", add_special_tokens=False).ids for r in docs(spark).collect()]
     assert got == sorted((len(ids), sha(" ".join(map(str, ids))), sha(library.decode(ids, skip_special_tokens=False))) for ids in encoded)
+
+
+def test_rows_that_share_an_id_are_documents_of_their_own(spark):
+    random.seed(2)
+    words = lambda n: [f"w{random.randrange(10**6)}" for _ in range(n)]
+    first, other = words(60), words(60)
+    rows = [(3, " ".join(first)), (5, " ".join([*first[:-1], "end"])), (5, " ".join(other)), (5, " ".join(other)), (9, " ".join(["new", *other]))]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = sorted(tuple(r) for r in near_dedup.near_duplicates(table).select("doc_id", "component_id", "kept").collect())
+    assert found == [(3, 3, True), (5, 3, False), (5, 5, True), (5, 5, True), (9, 5, False)]
+    assert {r["text"] for r in near_dedup.without_near_duplicates(table).collect()} == {rows[0][1], rows[2][1]}
+
+    frame = spark.createDataFrame([(1, [1.0]), (2, [2.0]), (2, [3.0]), (2, [3.0]), (4, [-1.0])], "vec_id long, v array<double>")
+    vectors = topk.scaled(frame, "vec_id", "v", 1)
+    got = sorted(tuple(r) for r in topk.top_k(vectors, vectors, 2).collect())
+    assert got == [(1, 1, 2, 3), (1, 2, 2, 2), (2, 1, 1, 2), (2, 1, 1, 3), (2, 2, 4, -3), (2, 2, 4, -2), (4, 1, 1, -1), (4, 2, 2, -2)]
+
+
+def test_very_long_white_space_is_packed(spark):
+    long = "a" + " " * 700_000 + "b" + "\n" * 20_000
+    table = spark.createDataFrame([(1, long)], "doc_id long, text string")
+    pieces = sorted(tuple(r) for r in packing.pack(table, BYTES, 1024).select("start", "length", "ids_crc32").collect())
+    ids = [*Tokenizer.from_file(BYTES).encode(long, add_special_tokens=False).ids, 0]
+    parts = [ids[i : i + 1024] for i in range(0, len(ids), 1024)]
+    assert pieces == [(1024 * i, len(p), zlib.crc32(b"".join(x.to_bytes(4, "little") for x in p))) for i, p in enumerate(parts)]
+
+
+def test_signs_that_are_no_letters_have_no_language(spark):
+    table = spark.createDataFrame([(f"{w} wort", "aa") for w in "das ist ein satz".split()] + [("une phrase", "bb")], "text string, lang string")
+    odd = spark.createDataFrame([("½ ²³ Ⅷ",), ("½ das",)], "text string")
+    got = [r[0] for r in odd.select(language.language(F.col("text"), language.learn(table))["lang"]).collect()]
+    assert got[0] == "und" and got[1] != "und"
+
+
+def test_links_lead_where_a_browser_would_go(spark):
+    link = '<link rel="canonical" href="%s">'
+    blocked = "http://b.net/es/1"
+    pages = [
+        (1, "http://a.org/x", link % f"/out?u={blocked}"), (2, "http://a.org/list/all?page=1", link % "?page=2"), (3, "http://a.org/list/all?page=2", link % blocked),
+        (4, "http://a.org/d/e/f", link % "../../g/./h"), (5, "http://a.org/g/h/", link % blocked), (6, "http://a.org/s", link % "#top"),
+        (7, "http://a.org", link % "k"), (8, "http://a.org/k", link % blocked),
+    ]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    rules = spark.createDataFrame([("block", "net", "/es/"), ("allow", "a.b.net", "/es")], "verdict string, host string, path string")
+    got = {r["page_id"]: r["verdict"] for r in urls.judge(table, rules).collect()}
+    assert got == {1: "allow", 2: "block", 3: "block", 4: "block", 5: "block", 6: "allow", 7: "block", 8: "block"}

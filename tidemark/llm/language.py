@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
 TRAINING_DOCUMENTS = 1000
 TRAINING_WORDS = 10_000
+WORDS_OF_TEXT = 200
 LONGEST = 32
-_LETTERS = re.compile(r"[^\W\d_]+")
+_LETTERS = regex.compile(r"\p{L}+")
 _RESULT = "struct<lang:string,score:double>"
 _ARROW_RESULT = pa.struct([("lang", pa.string()), ("score", pa.float64())])
 
@@ -163,20 +164,23 @@ def words_of(text: str) -> Counter:
 
 
 def learn(
-    labelled: DataFrame, documents: int = TRAINING_DOCUMENTS, words: int = TRAINING_WORDS, hidden: int = 16, epochs: int = 3
+    labelled: DataFrame, documents: int = TRAINING_DOCUMENTS, words: int = TRAINING_WORDS, of_text: int = WORDS_OF_TEXT,
+    hidden: int = 16, epochs: int = 3,
 ) -> LanguageModel | None:
     """Trains on ``(text, lang)``; null without any labelled letters.
 
-    The driver gets the first 200 different words of about ``documents`` texts of
-    each language, drawn at random, or of all if it has no more. Of these words,
+    The driver gets ``of_text`` different words, drawn from anywhere in the text,
+    of about ``documents`` texts of each language, or of all if it has no more.
+    Of these words,
     up to ``words`` a language are learnt from. A language with fewer has them
     repeated, so that rare languages weigh as much as common ones.
     """
     known = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     shares = known.groupBy("lang").agg((documents / F.count("*")).alias("share"))
+    different = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
     sample = (
         known.join(F.broadcast(shares), "lang").where(F.rand(17) < F.col("share"))
-        .select("lang", F.slice(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+")), 1, 200).alias("words"))
+        .select("lang", F.slice(F.shuffle(different, F.lit(17)), 1, of_text).alias("words"))
         .collect()
     )
     of: dict[str, set[bytes]] = {}
@@ -220,7 +224,7 @@ def language(text: Column, model: LanguageModel | None) -> Column:
 class Evidence:
     """What the network says of each word, computed once while at most ``size`` words are held."""
 
-    def __init__(self, model: LanguageModel, size: int = 500_000):
+    def __init__(self, model: LanguageModel, size: int = 200_000):
         self.model, self.size = model, size
         self.rows: dict[str, int] = {}
         self.values = np.zeros((1024, len(model.languages) + 1), np.float32)

@@ -56,7 +56,7 @@ def _token_sets(text: Column) -> Column:
     return tokens(F.encode(text, "UTF-8"))
 
 
-def strongest_links(ids: list[int], sketches: np.ndarray, least: float) -> list[dict]:
+def strongest_links(ids: list[bytes], sketches: np.ndarray, least: float) -> list[dict]:
     """Links a node's sets by the strongest estimated similarities that hold it together.
 
     Every set joins the others through its most similar one (a maximum spanning
@@ -78,9 +78,9 @@ def strongest_links(ids: list[int], sketches: np.ndarray, least: float) -> list[
 
 
 def _leaf_links(members: Column, least: float) -> Column:
-    kind = pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())]))
+    kind = pa.list_(pa.struct([("a", pa.binary()), ("b", pa.binary())]))
 
-    @F.arrow_udf("array<struct<a:bigint,b:bigint>>")
+    @F.arrow_udf("array<struct<a:binary,b:binary>>")
     def links(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for nodes in batches:
             out = []
@@ -164,9 +164,9 @@ def _missed_links(clusters: DataFrame, tokens: DataFrame, percent: int) -> DataF
 
     rest = dealt(members.where(F.col("part") != F.col("main")), F.pmod(hashed, rest_blocks).cast("int"), F.explode(F.sequence(F.lit(0), all_blocks - 1)), True)
     every = dealt(members, F.explode(F.sequence(F.lit(0), rest_blocks - 1)), F.pmod(hashed, all_blocks).cast("int"), False)
-    kind = pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())]))
+    kind = pa.list_(pa.struct([("a", pa.binary()), ("b", pa.binary())]))
 
-    @F.arrow_udf("array<struct<a:bigint,b:bigint>>")
+    @F.arrow_udf("array<struct<a:binary,b:binary>>")
     def links(tiles: pa.Array) -> pa.Array:
         return pa.array([_tile_links(t.as_py(), percent) for t in tiles], kind)
 
@@ -198,8 +198,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     Two are linked if their sets' Jaccard similarity is at least ``percent`` in
     a hundred; ``component_id`` is the smallest doc_id reachable over links and
     ``kept`` marks that document. Texts without words, and null texts, have no
-    shingles and no links. Rows that share a doc_id share its links. Rows
-    without a doc_id are left without links.
+    shingles and no links. Rows that share a doc_id are documents of their own.
+    Rows without a doc_id are left without links.
 
     Documents with equal sets are represented by one. Independent trees branch
     the rest by minwise tokens: sets of similarity s share the first branch of
@@ -220,16 +220,19 @@ def without_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
 def _found(docs: DataFrame, percent: int) -> DataFrame:
     read = docs.select("doc_id", text_key(F.col("text")).alias("key"), _sketches(F.col("text")).alias("s"))
     read = written(read.select("doc_id", "key", "s.*"), "sketches")
-    filled = read.where((F.col("n") > 0) & F.col("doc_id").isNotNull())
-    classes = written(filled.groupBy("n", "digest", "second").agg(F.min("doc_id").alias("id")), "equal-sets")
-    same = ["n", "digest", "second"]
-    first = filled.join(classes, same).where(F.col("doc_id") == F.col("id"))
-    pairs = _possible_links(first.select("id", "roots", "sketch").distinct(), percent / 100)
+    same = F.concat(*(F.lpad(F.hex(c), 16, "0") for c in ("digest", "second")))
+    read = read.withColumn("id", F.when((F.col("n") > 0) & F.col("doc_id").isNotNull(), F.unhex(same)))
+    sets = read.where(F.col("id").isNotNull()).groupBy("id").agg(
+        F.min(F.struct("doc_id", "key")).alias("first"), F.any_value("roots").alias("roots"), F.any_value("sketch").alias("sketch")
+    )
+    sets = written(sets, "different-sets")
+    pairs = _possible_links(sets.drop("first"), percent / 100)
 
     clusters = connected_components(pairs)
     clusters = written(clusters.select(F.col("node").alias("id"), F.col("root").alias("cluster")), "clusters")
-    wanted = broadcast_if_small(clusters.select("id"))
-    texts = docs.select(F.col("doc_id").alias("id"), "text").join(wanted, "id", "left_semi")
+    firsts = sets.select("id", "first.*")
+    wanted = broadcast_if_small(written(firsts.join(clusters, "id", "left_semi"), "clustered-documents"))
+    texts = docs.select("doc_id", text_key(F.col("text")).alias("key"), "text").join(wanted, ["doc_id", "key"])
     tokens = written(texts.select("id", _token_sets(F.col("text")).alias("tokens")), "token-sets")
     links = written(_confirmed(pairs, tokens, percent), "links")
     found = written(connected_components(links), "parts")
@@ -239,9 +242,10 @@ def _found(docs: DataFrame, percent: int) -> DataFrame:
     if not missed.isEmpty():
         found = connected_components(links.union(missed))
 
-    component = classes.join(found.select(F.col("node").alias("id"), "root"), "id", "left")
-    component = written(component.select(*same, F.coalesce("root", "id").alias("component")), "components")
-    rows = read.join(component, same, "left")
+    rooted = firsts.join(found.select(F.col("node").alias("id"), "root"), "id", "left").withColumn("root", F.coalesce("root", "id"))
+    smallest = rooted.groupBy("root").agg(F.min("doc_id").alias("component"))
+    component = written(rooted.join(smallest, "root").select("id", "component"), "components")
+    rows = read.join(component, "id", "left")
     component_id = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
     return rows.select(
         "doc_id", "key", F.col("n").alias("n_shingles"), component_id.alias("component_id"),

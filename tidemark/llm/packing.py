@@ -15,6 +15,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tidemark.llm.bpe import byte_symbols
 from tidemark.llm.tables import written
@@ -24,6 +25,9 @@ END_OF_DOCUMENT = 0
 #: The split of byte-level vocabularies: contractions, and words, numbers and signs with a space before them.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
+#: The fast encoder gives up on longer runs of white space.
+LONG_SPACE = 10_000
+_LONG_SPACE = re.compile(rf"\s{{{LONG_SPACE}}}")
 _TWO_SPACES = re.compile(r"\s\s")
 _PIECES = "struct<tokens:bigint,pieces:array<struct<start:bigint,length:bigint,crc32:bigint>>>"
 _ARROW_PIECES = pa.struct([
@@ -54,13 +58,16 @@ def token_bytes(tokenizer_file: str) -> Callable[[str], bytes]:
     apart at lone spaces. The parts repeat, and each is encoded once.
     """
     encoding = byte_encoding(tokenizer_file)
+    slower = lru_cache(1)(Tokenizer.from_file)
 
     def encode(part: str) -> bytes:
+        if len(part) > LONG_SPACE and _LONG_SPACE.search(part):
+            return array("I", slower(tokenizer_file).encode(part, add_special_tokens=False).ids).tobytes()
         ids = encoding.encode(part, allowed_special="all") if "<|" in part else encoding.encode_ordinary(part)
         return array("I", ids).tobytes()
 
     first = Memo(encode, 10_000)
-    later = Memo(lambda part: encode(" " + part))
+    later = Memo(lambda part: encode(" " + part), 250_000)
 
     def ids(text: str) -> bytes:
         parts = _LONE_SPACE.split(text) if _TWO_SPACES.search(text) or text[:1] == " " or text[-1:] == " " else text.split(" ")

@@ -11,24 +11,22 @@ from pyspark.sql import functions as F
 
 TILE = 4096
 FAN_IN = 16
+#: Queries of a tile that are scored at once; this bounds a task's memory.
+ROWS = 256
 
 
 def scaled(table: DataFrame, id_column: str, vector_column: str, factor: float = 256.0) -> DataFrame:
     """``(vec_id, vector)`` with every component x turned into floor(factor * x).
 
     Rows without an id, without a vector, or with a null or non-finite
-    component are left out. Of rows that share an id, the smallest vector
-    counts. Components are held within the range of a long.
+    component are left out, as are repeated rows. Different vectors may share an
+    id. Components are held within the range of a long.
     """
     x = F.col(vector_column).cast("array<double>")
     finite = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) != float("inf")))
     whole = F.transform(x, lambda v: F.floor(v * F.lit(factor)).cast("bigint"))
     valid = table.where(F.col(id_column).isNotNull() & x.isNotNull() & finite)
-    return (
-        valid.select(F.col(id_column).cast("bigint").alias("vec_id"), whole.alias("vector"))
-        .groupBy("vec_id")
-        .agg(F.min("vector").alias("vector"))
-    )
+    return valid.select(F.col(id_column).cast("bigint").alias("vec_id"), whole.alias("vector")).distinct()
 
 
 def top_k(queries: DataFrame, candidates: DataFrame, k: int = 5, tile: int = TILE) -> DataFrame:
@@ -37,7 +35,8 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 5, tile: int = TIL
     Both inputs are ``(vec_id, vector)`` as ``scaled`` returns them. The result
     is ``(query_id, rank, vec_id, score)``: ties go to the smaller vec_id, a
     query never finds its own id, and it gets fewer rows where there are fewer
-    candidates. Vectors of different lengths have no score together. Scores
+    candidates. Different vectors of one id are queries and candidates each for
+    themselves, so an id may have several lists, and stand twice in one. Vectors of different lengths have no score together. Scores
     beyond the range of a long are held at its ends.
 
     Queries and candidates are dealt into blocks of about ``tile`` rows. Every
@@ -48,7 +47,8 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 5, tile: int = TIL
     shards = max(1, math.ceil(candidates.count() / tile))
     own = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
     left = queries.select(
-        F.size("vector").alias("size"), own.alias("block"), F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), "vec_id", "vector"
+        F.size("vector").alias("size"), own.alias("block"), F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), "vec_id",
+        F.xxhash64("vector").alias("query"), "vector",
     )
     own = F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int")
     right = candidates.select(
@@ -63,12 +63,12 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 5, tile: int = TIL
     lists = (
         left.groupBy(*cell)
         .cogroup(right.groupBy(*cell))
-        .applyInArrow(best_of_tile, "query_id long, part int, vec_id long, score long")
+        .applyInArrow(best_of_tile, "query_id long, query long, part int, vec_id long, score long")
     )
     while shards > FAN_IN:
         shards = math.ceil(shards / FAN_IN)
-        lists = _merged(lists.withColumn("part", F.floor(F.col("part") / FAN_IN).cast("int")), ["query_id", "part"], k)
-    return _merged(lists, ["query_id"], k).select("query_id", "rank", "vec_id", "score")
+        lists = _merged(lists.withColumn("part", F.floor(F.col("part") / FAN_IN).cast("int")), ["query_id", "query", "part"], k)
+    return _merged(lists, ["query_id", "query"], k).select("query_id", "rank", "vec_id", "score")
 
 
 def _merged(lists: DataFrame, by: list[str], k: int) -> DataFrame:
@@ -82,21 +82,20 @@ def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
 
 
 def _best_of_tile(part: int, queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
-    names = ["query_id", "part", "vec_id", "score"]
-    types = [pa.int64(), pa.int32(), pa.int64(), pa.int64()]
+    schema = pa.schema([("query_id", pa.int64()), ("query", pa.int64()), ("part", pa.int32()), ("vec_id", pa.int64()), ("score", pa.int64())])
     if len(queries) == 0 or len(candidates) == 0:
-        return pa.table([pa.array([], t) for t in types], names=names)
+        return schema.empty_table()
     candidates = candidates.sort_by("candidate")
-    ids, query_ids = candidates["candidate"].to_numpy(), queries["vec_id"].to_numpy()
-    q, c = _matrix(queries["vector"]), _matrix(candidates["of_candidate"])
-    scores = _products(q, c)
-    at = np.minimum(np.searchsorted(ids, query_ids), len(ids) - 1)
-    allowed = np.ones(scores.shape, bool)
-    allowed[np.arange(len(query_ids)), at] = ids[at] != query_ids
-    keep = _selected(scores, allowed, k)
-    rows, columns = np.nonzero(keep)
-    values = [query_ids[rows], np.full(len(rows), part, np.int32), ids[columns], scores[rows, columns]]
-    return pa.table([pa.array(v, t) for v, t in zip(values, types, strict=True)], names=names)
+    ids, c = candidates["candidate"].to_numpy(), _matrix(candidates["of_candidate"])
+    found = []
+    for start in range(0, len(queries), ROWS):
+        some = queries.slice(start, ROWS)
+        query_ids = some["vec_id"].to_numpy()
+        scores = _products(_matrix(some["vector"]), c)
+        rows, columns = np.nonzero(_selected(scores, ids[None, :] != query_ids[:, None], k))
+        values = [query_ids[rows], some["query"].to_numpy()[rows], np.full(len(rows), part, np.int32), ids[columns], scores[rows, columns]]
+        found.append(pa.table(values, schema=schema))
+    return pa.concat_tables(found)
 
 
 def _products(q: np.ndarray, c: np.ndarray) -> np.ndarray:

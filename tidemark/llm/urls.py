@@ -39,13 +39,24 @@ def path_of(url: Column) -> Column:
     return F.regexp_extract(_after_scheme(F.coalesce(url, F.lit(""))), r"^[^/?#]*([^?#]*)", 1)
 
 
-def matched(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
-    """The longest fitting rule as ``struct<rule, verdict>``, or null."""
-    found = F.lit(None).cast("struct<rule:string,verdict:string>")
-    for r in sorted(rules, key=lambda r: len(r.host + r.path)):
-        fits = ((host == r.host) | host.endswith("." + r.host)) & path.startswith(r.path)
-        found = F.when(fits, F.struct(F.lit(r.host + r.path).alias("rule"), F.lit(r.verdict).alias("verdict"))).otherwise(found)
-    return found
+def with_rule(rows: DataFrame, rules: DataFrame) -> DataFrame:
+    """Adds ``found``, the longest fitting rule as ``struct<rule, verdict>`` or null, by ``host`` and ``path``.
+
+    Every host is spelled out with the domains above it and meets the rules of
+    each by a join, so there may be as many rules as pages. Each different page
+    address is looked up once.
+    """
+    labels = F.split("host", r"\.")
+    above = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    pages = rows.where("host <> ''").select("host", "path").distinct()
+    known = rules.select("verdict", F.col("host").alias("domain"), F.col("path").alias("begin"))
+    fitting = pages.withColumn("domain", F.explode(above)).join(known, "domain").where(F.col("path").startswith(F.col("begin")))
+    rule = F.concat("domain", "begin")
+    found = fitting.groupBy("host", "path").agg(
+        F.max(F.struct(F.length(rule).alias("length"), F.length("domain").alias("of_host"), rule.alias("rule"), "verdict")).alias("found")
+    )
+    found = found.select("host", "path", F.struct("found.rule", "found.verdict").alias("found"))
+    return rows.join(found, ["host", "path"], "left")
 
 
 def _address(url: Column) -> Column:
@@ -54,33 +65,50 @@ def _address(url: Column) -> Column:
     return F.concat(host_of(url), F.regexp_replace(path_of(url), r"/+$", ""), query)
 
 
+def _without_dots(path: Column) -> Column:
+    """A path with its ``.`` and ``..`` steps taken."""
+    steps = F.aggregate(
+        F.split(path, "/"), F.array().cast("array<string>"),
+        lambda done, step: F.when(step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1))))
+        .when(step == ".", done).otherwise(F.concat(done, F.array(step))),
+    )
+    ends_in_dots = path.rlike(r"/\.\.?$")
+    return F.concat(F.array_join(steps, "/"), F.when(ends_in_dots, "/").otherwise(""))
+
+
 def _absolute(target: Column, url: Column) -> Column:
     """A link's target as a url, seen from the page that holds it."""
-    site = F.concat(F.lit("http://"), host_of(url))
+    site, page = F.concat(F.lit("http://"), host_of(url)), path_of(url)
+    path, rest = F.regexp_extract(target, r"^[^?#]*", 0), F.regexp_extract(target, r"^[^?#]*(.*)$", 1)
+    folder = F.when(page == "", "/").otherwise(F.regexp_replace(page, r"[^/]*$", ""))
     return (
-        F.when(target.contains("://"), target)
+        F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), target)
         .when(target.startswith("//"), F.concat(F.lit("http:"), target))
-        .when(target.startswith("/"), F.concat(site, target))
-        .otherwise(F.concat(site, F.regexp_replace(path_of(url), r"[^/]*$", ""), target))
+        .when(target.startswith("#"), F.concat(site, page, F.regexp_extract(url, r"^[^?#]*(\?[^#]*)", 1)))
+        .when(target.startswith("?"), F.concat(site, page, target))
+        .when(target.startswith("/"), F.concat(site, _without_dots(path), rest))
+        .otherwise(F.concat(site, _without_dots(F.concat(folder, path)), rest))
     )
 
 
-def judge(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def judge(pages: DataFrame, rules: Sequence[Rule] | DataFrame) -> DataFrame:
     """Allows or blocks every page: ``(page_id, host, path, rule, verdict)``, one row per row.
 
-    The longest fitting rule decides (rules are a short list; they become part
-    of the query). A page without a rule takes the decision of its aliases:
+    The longest fitting rule decides; of equally long ones, that of the longer
+    host. ``rules`` may be a table of ``verdict, host, path``. A page without a rule takes the decision of its aliases:
     pages are aliases if their urls differ only in scheme, fragment or a last
     ``/``, or if redirects (meta refresh) or canonical links connect them. An
     explicit allow among aliases goes before a block; without either, the page
     is allowed. A null url, or one without ``://``, has empty host and path,
     no rule and no aliases. A null html has no links.
     """
+    if not isinstance(rules, DataFrame):
+        rules = pages.sparkSession.createDataFrame(list(rules), "verdict string, host string, path string")
     url = F.col("url")
     known = F.locate("://", url) > 0
     seen = pages.select("page_id", host_of(url).alias("host"), path_of(url).alias("path"),
                         F.when(known, F.md5(_address(url))).alias("alias"))
-    seen = seen.withColumn("found", matched(F.col("host"), F.col("path"), rules))
+    seen = with_rule(seen, rules)
 
     targets = F.array(F.regexp_extract(F.col("html"), CANONICAL, 1), F.regexp_extract(F.col("html"), REFRESH, 1))
     linked = pages.where(known & F.col("html").isNotNull()).select("url", F.explode(targets).alias("target"))
@@ -90,7 +118,7 @@ def judge(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     explicit = seen.where(F.col("found").isNotNull()).select("alias", F.col("found.verdict").alias("verdict"))
     target = F.col("target")
     pointed = linked.select(F.md5(_address(target)).alias("alias"), host_of(target).alias("host"), path_of(target).alias("path"))
-    pointed = pointed.select("alias", matched(F.col("host"), F.col("path"), rules)["verdict"].alias("verdict"))
+    pointed = with_rule(pointed, rules).select("alias", "found.verdict")
     by_alias = explicit.union(pointed.where(F.col("verdict").isNotNull())).groupBy("alias").agg(F.min("verdict").alias("verdict"))
     by_class = (
         by_alias.join(classes.withColumnRenamed("node", "alias"), "alias", "left")

@@ -167,3 +167,12 @@ def test_merged_tables_replace_keys_and_drop_what_they_replaced(spark, tmp_path)
     assert sorted(map(tuple, new().read().collect())) == [(1, 1, "g"), (1, 2, "h"), (2, 1, "c")]
     new().merge(rows())
     assert new().last_version() == 5
+
+
+def test_clicks_that_are_hours_late_still_reach_the_cap(spark, tmp_path):
+    click = lambda seq, at: {"seq": seq, "user_id": 1, "ad_id": 1, "province": "p", "epoch_s": START + at}
+    source, out = str(tmp_path / "in"), str(tmp_path / "out")
+    for rows in ([click(1, 0), click(2, 9 * 3600)], [click(3, 3600)], [click(4, 7200), click(4, 7200)]):
+        land(spark, source, "ad_clicks", rows)
+        jobs.capped_ad_clicks_stream(spark, source, out, max_clicks=3)
+    assert [(r["user_id"], r["ad_id"]) for r in jobs.blacklist_warnings(spark, out).collect()] == [(1, 1)]

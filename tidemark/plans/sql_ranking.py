@@ -15,7 +15,7 @@ from tidemark.operators.ranking import ranking_changelog
 from tidemark.operators.sequence import prior_max
 from tidemark.sources.tables import distinct_records
 
-# Spark SQL over a view of the behaviour log with an added ``prior_ts``
+# Spark SQL over a view of the log's distinct page views with an added ``prior_ts``
 # column: the newest event time seen earlier in the log. A view is on time
 # for a window unless an earlier line of the log already reached the window's
 # end. Each (window, item) is counted once, over all views and over on-time
@@ -25,7 +25,7 @@ from tidemark.sources.tables import distinct_records
 # plan the aggregation's shuffle is computed once and reused.
 RANKING_SQL = """
 WITH views AS (
-  SELECT DISTINCT seq, item_id, ts, prior_ts FROM {view} WHERE behavior = 'pv'
+  SELECT item_id, ts, prior_ts FROM {view}
 ),
 placed AS (
   SELECT window(ts, '1 hour', '5 minutes') AS w, item_id, prior_ts FROM views
@@ -67,21 +67,23 @@ def hot_items_sql(spark: SparkSession, view: str, n: int = 5) -> DataFrame:
 
 
 def hot_items_sql_changelog(spark: SparkSession, view: str, n: int = 5) -> DataFrame:
-    """The ranking as a changelog: ``is_add, window_end, rank, item_id, cnt``.
+    """The ranking as a changelog: ``step, is_add, window_end, rank, item_id, cnt``.
 
-    Additions of each window's first ranking, then the retractions and
-    additions that late views cause.
+    Step 0 adds each window's first ranking; late views then take rows back in
+    step 1 and add others in step 2. Applied in this order, a retraction always
+    finds its row.
     """
     timed = _with_prior(spark, view)
     first = spark.sql(RANKING_SQL.format(view=timed, cnt="on_time_cnt", n=n))
     final = spark.sql(RANKING_SQL.format(view=timed, cnt="cnt", n=n))
-    published = first.select(F.lit(True).alias("is_add"), *first.columns)
-    return published.unionByName(ranking_changelog(first, final))
+    published = first.select(F.lit(0).alias("step"), F.lit(True).alias("is_add"), *first.columns)
+    revised = ranking_changelog(first, final)
+    return published.unionByName(revised.withColumn("step", F.when(F.col("is_add"), 2).otherwise(1)))
 
 
 def net_changelog(changelog: DataFrame) -> DataFrame:
     """The rows a changelog leaves standing: additions minus retractions, per row."""
-    cols = [c for c in changelog.columns if c != "is_add"]
+    cols = [c for c in changelog.columns if c not in ("step", "is_add")]
     weight = F.when(F.col("is_add"), 1).otherwise(-1)
     net = changelog.groupBy(*cols).agg(F.sum(weight).alias("_net"))
     return net.where(F.col("_net") > 0).select(*cols)

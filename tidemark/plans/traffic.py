@@ -235,14 +235,14 @@ def keep_unique_visitors(spark: SparkSession, data_dir: str, table: str) -> Data
 
 
 def hot_items_sql_changelog_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hot item ranking stated in SQL over a registered view, delivered as a
-    changelog; returns the changelog's net content, which is the ranking."""
+    """The hot item ranking stated in SQL over a registered view, written as a
+    changelog; returns the written changelog's net content, which is the ranking."""
     from tidemark.plans.sql_ranking import hot_items_sql_changelog, net_changelog
 
     view_name = "behavior_log_view"
     behavior(spark, data_dir).createOrReplaceTempView(view_name)
     changelog = hot_items_sql_changelog(spark, view_name)
-    return net_changelog(changelog)
+    return net_changelog(deliver(spark, changelog, "hot_items_sql_changelog"))
 
 
 def hot_items_changelog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -180,8 +180,8 @@ def capped_ad_clicks_stream(spark: SparkSession, source: str, out: str, files_pe
     has its own watermark, so the sliding windows wait for event time alone.
     """
     o = Output(out)
-    # A late click counts as long as the last hour's windows are open.
-    held = f"{duration_micros('1 hour') + duration_micros(delay)} microseconds"
+    # Clicks are numbered per day, so one that is hours late still takes its number.
+    held = f"{duration_micros('1 day') + duration_micros(delay)} microseconds"
     c = _events(spark, source, "ad_clicks", files_per_batch, held)
     numbered = stateful.number_clicks_stream(c, max_clicks)
     run(numbered, o.table("numbered"), o.checkpoint("numbered"), partition_by=["kind"])

@@ -212,3 +212,13 @@ def test_runs_of_any_length_match_a_walk(spark, seed):
     got = match_run_then(frame(spark, rows + rows[:40]), "user_id", fail, success, "2 seconds", 3).withColumn("at", F.unix_seconds("first_ts") - BASE)
     assert (2000, 9, 0, 90) in want
     assert {(r["seq"], r["user_id"], r["at"], r["run_length"]) for r in got.collect()} == want
+
+
+def test_bursts_of_any_least_size_match_a_walk(spark):
+    rows = random_events(8)
+    for least in (2, 3, 5):
+        got = logins.login_fail_bursts(frame(spark, rows), min_fails=least)
+        sizes = sorted(r["fail_count"] for r in got.collect())
+        assert sizes and sizes == sorted(b[3] for b in brute_bursts(rows) if b[3] >= least)
+    with pytest.raises(ValueError):
+        logins.login_fail_bursts(frame(spark, rows), min_fails=1)

@@ -244,11 +244,11 @@ def login_fail_bursts(
 
     A failure that no open burst holds opens one at its time f; failures at
     most f + ``interval`` join it; any other event in that span cancels it; the
-    first event after it closes it. Closed bursts of at least 2 failures are
-    reported; bursts never overlap.
+    first event after it closes it. Closed bursts of at least ``min_fails``
+    failures, two or more, are reported; bursts never overlap.
     """
-    if min_fails != 2:
-        raise ValueError("bursts are reported from 2 failures")
+    if min_fails < 2:
+        raise ValueError("a burst has at least 2 failures")
     interval_us = duration_micros(interval)
     bucket_us = duration_micros(bucket)
     if bucket_us < interval_us:
@@ -277,7 +277,7 @@ def login_fail_bursts(
     across = picked.where(F.col("kind") == "burst")
     cols = ["_k", "b_first", "b_last", "b_count"]
     bursts = inside.select(*cols).unionByName(across.select(*cols))
-    return bursts.select(
+    return bursts.where(F.col("b_count") >= min_fails).select(
         F.col("_k").alias(key),
         F.timestamp_micros("b_first").alias("first_ts"),
         F.timestamp_micros("b_last").alias("last_ts"),

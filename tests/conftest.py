@@ -24,6 +24,7 @@ LOGS = [
     "order_events",
     "receipts",
     "csv_lines",
+    "page_fetches",
 ]
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import assert_same, data_dir, duck
-from tidemark.plans import ingest, lateness, logins, marketing, orders, traffic
+from tidemark.plans import crawl, ingest, lateness, logins, marketing, orders, traffic
 
 CASES = [
     (traffic.hot_items_job, traffic.HOT_ITEMS_SQL),
@@ -29,6 +29,8 @@ CASES = [
     (traffic.hot_urls_job, traffic.HOT_URLS_SQL),
     (traffic.visits_job, traffic.VISITS_SQL),
     (traffic.visitor_retention_job, traffic.VISITOR_RETENTION_SQL),
+    (traffic.bought_together_job, traffic.BOUGHT_TOGETHER_SQL),
+    (crawl.page_redirects, crawl.PAGE_REDIRECTS_SQL),
     (marketing.channel_installs_job, marketing.CHANNEL_INSTALLS_SQL),
     (orders.refunds_due_job, orders.REFUNDS_DUE_SQL),
     (lateness.late_records_by_delay_job, lateness.LATE_RECORDS_SQL),

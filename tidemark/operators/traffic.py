@@ -289,3 +289,25 @@ def visitor_retention(df: DataFrame, utc_offset: str = "+08:00") -> DataFrame:
     visits = days.select(F.array_min("days").alias("first_day"), F.explode("days").alias("day"))
     later = F.datediff("day", "first_day").alias("days_later")
     return visits.groupBy("first_day", later).agg(F.count("*").alias("visitors"))
+
+
+def bought_together(df: DataFrame, n: int = 5, shares: int = 8) -> DataFrame:
+    """For each item, the ``n`` others that most of its buyers also bought.
+
+    ``item_id, rank, other_item_id, visitors``, ties to the smaller item. Each
+    pair of items is counted once, in parts before the shuffle, and serves both
+    rankings. A buyer's purchases are dealt into ``shares``, each paired with
+    the whole in a task of its own. The work grows with the square of what one
+    visitor bought.
+    """
+    bought = df.where("behavior = 'buy' AND user_id IS NOT NULL").select("user_id", "item_id").distinct()
+    share = F.pmod(F.xxhash64("item_id"), F.lit(shares)).cast("int")
+    others = bought.select(
+        "user_id", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))).alias("share"), F.col("item_id").alias("other_item_id")
+    )
+    pairs = bought.withColumn("share", share).join(others, ["user_id", "share"]).where("item_id < other_item_id")
+    counts = pairs.groupBy("item_id", "other_item_id").agg(F.count("*").alias("visitors"))
+    both = F.array(
+        F.struct("item_id", "other_item_id"), F.struct(F.col("other_item_id").alias("item_id"), F.col("item_id").alias("other_item_id"))
+    )
+    return top_n(counts.select(F.inline(both), "visitors"), ["item_id"], "other_item_id", n, count_col="visitors")

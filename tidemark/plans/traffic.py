@@ -426,3 +426,18 @@ FROM d JOIN f USING (user_id) GROUP BY ALL
 def visitor_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Of the visitors who first came on a day, how many were active again on each later day."""
     return deliver(spark, traffic.visitor_retention(behavior(spark, data_dir)), "visitor_retention")
+
+
+BOUGHT_TOGETHER_SQL = """
+WITH b AS (SELECT DISTINCT user_id, item_id FROM behavior_log WHERE behavior = 'buy' AND user_id IS NOT NULL),
+c AS (SELECT a.item_id, o.item_id AS other_item_id, count(*) AS visitors
+      FROM b a JOIN b o ON a.user_id = o.user_id AND a.item_id <> o.item_id GROUP BY ALL)
+SELECT item_id, CAST(row_number() OVER (PARTITION BY item_id ORDER BY visitors DESC, other_item_id) AS INTEGER) AS rank,
+       other_item_id, visitors
+FROM c QUALIFY rank <= 5
+"""
+
+
+def bought_together_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each item, the 5 others that most of its buyers also bought, for product pages."""
+    return deliver(spark, traffic.bought_together(behavior(spark, data_dir)), "bought_together")

@@ -90,6 +90,15 @@ CSV_LINES = T.StructType(
     ]
 )
 
+PAGE_FETCHES = T.StructType(
+    [
+        T.StructField("fetch_id", T.LongType()),
+        T.StructField("url", T.StringType()),
+        T.StructField("redirect_to", T.StringType()),
+        T.StructField("canonical", T.StringType()),
+    ]
+)
+
 SCHEMAS = {
     "behavior_log": BEHAVIOR_LOG,
     "access_log": ACCESS_LOG,
@@ -100,6 +109,7 @@ SCHEMAS = {
     "order_events": ORDER_EVENTS,
     "receipts": RECEIPTS,
     "csv_lines": CSV_LINES,
+    "page_fetches": PAGE_FETCHES,
 }
 
 

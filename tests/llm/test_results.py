@@ -408,3 +408,28 @@ def test_prior_is_near_the_true_share():
     numbers = np.random.default_rng(1)
     good, bad = numbers.normal(2, 1, (3000, 4)), numbers.normal(-2, 1, (1000, 4))
     assert abs(quality.estimated_prior(good[:1500], np.concatenate([good[1500:], bad])) - 0.6) < 0.06
+
+
+def test_similar_sets_share_a_listed_token():
+    rng = np.random.default_rng(3)
+    counts = rng.integers(0, 5, 64)
+    met = 0
+    for _ in range(4000):
+        common, a, b = (rng.integers(0, most) for most in (60, 8, 8))
+        tokens = rng.permutation(10_000)[: common + a + b] - 5_000
+        small, large = sorted((tokens[: common + a], np.r_[tokens[:common], tokens[common + a:]]), key=len)
+        if common and 100 * common >= 85 * (common + a + b):
+            early = {t["token"] for t in near_dedup.rarest(small, counts, 85) if t["early"]}
+            assert early & {t["token"] for t in near_dedup.rarest(large, counts, 85)}
+            met += 1
+    assert met > 500
+
+
+def test_pages_of_one_template_are_not_all_compared(spark):
+    """Made-up pages that share most of a template, none of them similar enough for a link."""
+    template = [f"w{i}" for i in range(300)]
+    pages = [template[:-40] + [f"own{page}x{i}" for i in range(40)] for page in range(30)]
+    tokens = [(page, str(page), [hash(t) for t in zip(words, words[1:])]) for page, words in enumerate(pages)]
+    near = lambda rows: {r.id for r in near_dedup._near_other_parts(spark.createDataFrame(rows, "id long, part string, tokens array<long>"), 85).collect()}
+    assert near(tokens) == set()
+    assert near([*tokens, (99, "99", tokens[7][2][:-5])]) == {7, 99}

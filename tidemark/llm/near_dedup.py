@@ -19,6 +19,8 @@ LEVELS = 3
 LEAF = 2048
 SKETCH = 64
 BLOCK = 64
+#: Counters of how often tokens occur; tokens share them, which changes their order, not what is found.
+COUNTERS = 2**20
 
 _SKETCH = "struct<n:bigint,digest:bigint,second:bigint,roots:array<bigint>,sketch:binary>"
 _ARROW_SKETCH = pa.struct([
@@ -110,13 +112,34 @@ def _possible_links(sets: DataFrame, threshold: float) -> DataFrame:
         found.append(written(links.select("link.*").distinct(), "possible-links"))
         if level == LEVELS or crowded.isEmpty():
             break
-        nodes = crowded.select(F.explode(_branches()).alias("node"), "id", "sketch")
+        compared = written(_with_first(crowded), "compared-with-first")
+        found.append(compared.where((F.col("alike") >= least) & (F.col("id") != F.col("first"))).select(F.col("id").alias("a"), F.col("first").alias("b")))
+        apart = compared.where((F.col("alike") < threshold) | (F.col("id") == F.col("first")))
+        nodes = apart.select(F.explode(_branches()).alias("node"), "id", "sketch")
     links = found[0]
     for more in found[1:]:
         links = links.union(more)
     return written(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "possible-links")
 
 
+def _with_first(crowded: DataFrame) -> DataFrame:
+    """Crowded nodes' sets, each with the node's ``first`` set and how ``alike`` the two look.
+
+    Near copies of the first one are linked to it and needn't branch on: what
+    is similar to them is similar enough to the first to share its cluster,
+    and links inside a cluster are completed later.
+    """
+    firsts = crowded.groupBy("node").agg(F.min(F.struct("id", "sketch")).alias("least"))
+    firsts = broadcast_if_small(written(firsts.select("node", F.col("least.id").alias("first"), F.col("least.sketch").alias("of_first")), "first-sets"))
+
+    @F.arrow_udf("double")
+    def alike(sketches: pa.Array, others: pa.Array) -> pa.Array:
+        a, b = (np.frombuffer(b"".join(x.to_pylist()), "<u2").reshape(-1, SKETCH) for x in (sketches, others))
+        return pa.array((a == b).mean(axis=1))
+
+    return crowded.join(firsts, "node").select("node", "id", "sketch", "first", alike("sketch", "of_first").alias("alike"))
+
+
 def _branches() -> Column:
     """The child nodes of a set: the node chooses coordinates, the set's tokens there name the children."""
     children = []
@@ -143,18 +166,49 @@ def _confirmed(pairs: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
     return pairs.join(a, "a").join(b, "b").where(100 * shared >= percent * union).select("a", "b")
 
 
+def rarest(tokens: np.ndarray, counts: np.ndarray, percent: int) -> list[dict]:
+    """The tokens, rarest first, that a set of ``percent`` similarity must share some of.
+
+    Two such sets have a token in common that is listed for both, and is
+    ``early`` for the smaller one.
+    """
+    n = len(tokens)
+    order = np.lexsort((tokens, counts[tokens % len(counts)]))
+    listed = n + 1 + -percent * n // 100
+    early = n + 1 + -2 * percent * n // (100 + percent)
+    return [{"token": t, "early": i < early} for i, t in enumerate(tokens[order[:listed]].tolist())]
+
+
+def _near_other_parts(members: DataFrame, percent: int) -> DataFrame:
+    """The ``id`` of each set that may have a link to another part, by the rare tokens that they would share."""
+    slots = members.select(F.explode("tokens").alias("token")).groupBy(F.pmod("token", F.lit(COUNTERS)).alias("slot")).count()
+    found = slots.toArrow()
+    counts = np.zeros(COUNTERS, np.int64)
+    counts[found["slot"].to_numpy()] = found["count"].to_numpy()
+    kind = pa.list_(pa.struct([("token", pa.int64()), ("early", pa.bool_())]))
+
+    @F.arrow_udf("array<struct<token:bigint,early:boolean>>")
+    def rare(sets: pa.Array) -> pa.Array:
+        return pa.array([rarest(np.array(s.as_py(), np.int64), counts, percent) for s in sets], kind)
+
+    listed = written(members.select("id", "part", F.inline(rare("tokens"))), "rare-tokens")
+    shared = listed.groupBy("token").agg(F.min("part").alias("one"), F.max("part").alias("other"), F.bool_or("early").alias("early"))
+    return listed.join(shared.where("early AND one < other"), "token", "left_semi").select("id").distinct()
+
+
 def _missed_links(clusters: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
     """Links between parts of a cluster that its strongest links left apart.
 
-    ``clusters`` has ``id, cluster, part``. All sets outside a cluster's main
-    part meet all its sets, in tiles of ``BLOCK`` by ``BLOCK``.
+    ``clusters`` has ``id, cluster, part``. Sets without enough rare tokens in
+    common with another part can't have such a link. Of the others, all
+    outside a cluster's main part meet all of the cluster, in tiles of
+    ``BLOCK`` by ``BLOCK``.
     """
-    parts = clusters.groupBy("cluster", "part").agg(F.count("*").alias("n"))
-    main = parts.groupBy("cluster").agg(
-        F.max(F.struct("n", "part"))["part"].alias("main"), F.sum("n").alias("all"), F.max("n").alias("most")
-    )
-    split = written(main.where((F.col("most") < F.col("all")) & (F.col("all") > 2)), "split-clusters")
+    split = _split(clusters).where("all > 2").select("cluster")
     members = clusters.join(split, "cluster").join(tokens, "id")
+    near = written(_near_other_parts(members, percent), "near-other-parts")
+    clusters = written(clusters.join(near, "id", "left_semi"), "near-other-parts")
+    members = clusters.join(_split(clusters), "cluster").join(tokens, "id")
     rest_blocks = F.ceil((F.col("all") - F.col("most")) / BLOCK).cast("int")
     all_blocks = F.ceil(F.col("all") / BLOCK).cast("int")
     hashed = F.xxhash64("id")
@@ -174,6 +228,15 @@ def _missed_links(clusters: DataFrame, tokens: DataFrame, percent: int) -> DataF
     return tiles.select(F.explode(links("members")).alias("link")).select("link.*")
 
 
+def _split(clusters: DataFrame) -> DataFrame:
+    """Clusters of several parts, with their main part and sizes."""
+    parts = clusters.groupBy("cluster", "part").agg(F.count("*").alias("n"))
+    main = parts.groupBy("cluster").agg(
+        F.max(F.struct("n", "part"))["part"].alias("main"), F.sum("n").alias("all"), F.max("n").alias("most")
+    )
+    return broadcast_if_small(written(main.where(F.col("most") < F.col("all")), "split-clusters"))
+
+
 def _tile_links(members: list[dict], percent: int) -> list[dict]:
     """One link from each set of the rest to each other part that it reaches."""
     rest, every = [m for m in members if m["rest"]], [m for m in members if not m["rest"]]
@@ -206,7 +269,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     a tree with probability s, so all ``TREES`` miss a pair at 0.85 once in
     four million. Crowded nodes branch on, small ones are compared exhaustively
     by sketches, and the links that hold a node together are confirmed on full
-    sets. Where a cluster falls apart then, all its parts are compared in full.
+    sets. Where a cluster falls apart then, its sets are compared in full with
+    those of other parts that share rare tokens with them.
     """
     return _found(docs, percent).select("doc_id", "n_shingles", "component_id", "kept")
 

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -176,3 +177,10 @@ def test_clicks_that_are_hours_late_still_reach_the_cap(spark, tmp_path):
         land(spark, source, "ad_clicks", rows)
         jobs.capped_ad_clicks_stream(spark, source, out, max_clicks=3)
     assert [(r["user_id"], r["ad_id"]) for r in jobs.blacklist_warnings(spark, out).collect()] == [(1, 1)]
+
+
+def test_a_final_ranking_stores_each_view_in_one_pane(spark, tmp_path):
+    source, out = str(tmp_path / "in"), str(tmp_path / "out")
+    land(spark, source, "behavior_log", [{"seq": i, "behavior": "pv", "item_id": i, "epoch_s": START + 10 * i} for i in range(9)])
+    aggregates.hot_items_stream(spark, source, out)
+    assert spark.read.parquet(f"{out}/panes").agg(F.count("*"), F.sum("n")).first() == (9, 9)

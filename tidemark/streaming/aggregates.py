@@ -1,25 +1,25 @@
 """Windowed counts, rankings and visitor counts on streams.
 
-Windows are taken on the watermarked event time, so a window is final exactly
-when event time passes its end and Spark evicts its state then. Fine sliding
-windows (1 hour every 5 s) keep only panes in state instead; see
-``pane_sliding_counts``.
+Hourly windows are taken on the watermarked event time, so a window is final
+exactly when event time passes its end and Spark evicts its state then. Sliding
+windows are counted from stored panes instead; see ``pane_sliding_counts``.
 """
 
 from __future__ import annotations
 
-from math import gcd
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.hashing import bitmap_offset
 from tidemark.functions.time import duration_micros, event_time, floor_to, micros
 from tidemark.operators.ranking import top_n
-from tidemark.operators.windows import windowed_count
 from tidemark.sources import sinks
+from tidemark.sources.merged import read_if_written
 from tidemark.sources.tables import read_table_stream
 from tidemark.streaming.dedup import windows_of_records
+from tidemark.streaming.kept import Clock, Panes, first_deliveries
 from tidemark.streaming.runner import Output, run, run_batches
 
 
@@ -27,116 +27,41 @@ def pane_sliding_counts(
     stream: DataFrame,
     keys: list[str],
     out: Output,
-    ts: str = "ts",
     seq: str = "seq",
     size: str = "1 hour",
     slide: str = "5 seconds",
     delay: str = "1 second",
+    finish: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
-    """Sliding counts per key on a stream whose state holds panes, not windows.
-
-    With 720 windows per event, keeping every window in state multiplies it
-    by 720. Here the streaming aggregation keeps one entry per (key, pane),
-    holding the set of record ids of the pane (so redelivered copies count
-    once) and its newest event time; a pane stays while a window that
-    holds it can be open. Every micro-batch then
-
-    1. stores the panes it updated, keyed by its batch id;
-    2. advances its own record of the newest event time, hence of the
-       watermark, kept per batch id;
-    3. emits the windows that became final, ending after the previous
-       watermark and at or before the new one, counted from the stored panes
-       of the last window length by ``operators.windows.windowed_count``.
-
-    A window is final once the watermark passes its end, since later events
-    for it are late and dropped. All writes are keyed by batch id, so a
-    replayed batch changes nothing. Output: ``keys, window_end, cnt``.
+    """Sliding counts per key on a stream that stores panes, not windows.
+
+    Every micro-batch counts its new records per key and pane, redelivered
+    copies left out, and adds them to the stored panes. It then emits the
+    windows that became final, which end after the previous watermark and at or
+    before the new one, from the panes they cover. A late record so counts in each
+    of its windows that is still open. ``finish`` turns the final counts into what
+    is emitted, such as a ranking.
+
+    All writes are keyed by batch id, so a replayed batch changes nothing.
+    Output: ``keys, window_end, cnt``, or the columns of ``finish``.
     """
-    size_us, slide_us = duration_micros(size), duration_micros(slide)
-    pane_us = gcd(size_us, slide_us)
-    delay_us = duration_micros(delay)
-    panes_path, marks_path = out.table("panes"), out.table("marks")
-    hour_us = 3_600_000_000
-    w = F.window(ts, f"{pane_us} microseconds")
-    panes = (
-        stream.withWatermark(ts, f"{size_us + delay_us} microseconds")
-        .groupBy(*keys, w.alias("_w"))
-        .agg(F.size(F.collect_set(seq)).alias("n"), F.max(ts).alias("newest"))
-        .select(*keys, F.col("_w.start").alias("pane_start"), "n", "newest")
-    )
+    spark, delay_us = stream.sparkSession, duration_micros(delay)
+    panes, clock = Panes(stream, out.table("panes"), keys, size, slide), Clock(spark, out.table("clock"))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            store_and_emit(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    def store_and_emit(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        newest = batch.agg(F.max("newest")).first()[0]
-        prev = _marks_before(session, marks_path, batch_id)
-        prev_newest, emitted_to = prev if prev else (None, None)
-        if newest is not None and (prev_newest is None or newest > prev_newest):
-            prev_newest = newest
-        if prev_newest is None:
-            return
-        mark_us = _micros(prev_newest) - delay_us
-        (
-            batch.withColumn("pane_hour", F.floor(F.unix_micros("pane_start") / F.lit(hour_us)))
-            .withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .drop("newest")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("pane_hour", "batch_id")
-            .parquet(panes_path)
-        )
-        session.createDataFrame(
-            [(batch_id, prev_newest, mark_us)], "batch_id long, newest timestamp, mark_us long"
-        ).write.mode("overwrite").parquet(f"{marks_path}/batch_id={batch_id}")
-        if emitted_to is not None and mark_us <= emitted_to:
-            return
-        stored = session.read.parquet(panes_path).where(F.col("batch_id") <= batch_id)
-        if emitted_to is not None:
-            first_hour = (emitted_to - size_us) // hour_us
-            stored = stored.where(F.col("pane_hour") >= first_hour).where(
-                F.unix_micros("pane_start") >= F.lit(emitted_to - size_us)
-            )
-        latest = stored.groupBy(*keys, "pane_start").agg(F.max_by("n", "batch_id").alias("n"))
-        counts = windowed_count(latest, keys, "pane_start", size, slide, weight="n")
-        end_us = F.unix_micros("window_end")
-        final = counts.where(end_us <= F.lit(mark_us))
-        if emitted_to is not None:
-            final = final.where(end_us > F.lit(emitted_to))
-        final.write.mode("overwrite").parquet(f"{out.result}/batch_id={batch_id}")
-
-    run_batches(panes, handle, out.checkpoint(), "update")
-    return _read_batches(spark_of(stream), out.result, [*keys, "window_end", "cnt"])
-
-
-def spark_of(df: DataFrame) -> SparkSession:
-    return df.sparkSession
-
-
-def _micros(ts) -> int:
-    import datetime as dt
-
-    if ts.tzinfo is None:
-        ts = ts.replace(tzinfo=dt.timezone.utc)
-    delta = ts - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
-    return (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
-
-
-def _marks_before(session: SparkSession, path: str, batch_id: int):
-    """The newest event time and emitted watermark recorded by earlier batches."""
-    try:
-        marks = session.read.parquet(path).where(F.col("batch_id") < batch_id)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err):
-            return None
-        raise
-    row = marks.orderBy(F.col("batch_id").desc()).select("newest", "mark_us").first()
-    return None if row is None else (row[0], row[1])
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        fresh = first_deliveries(batch, out.table("seen"), batch_id, seq)
+        panes.add(fresh, batch_id)
+        before, now = clock.advance(fresh, batch_id)
+        fresh.unpersist()
+        if now is not None and now != before:
+            final = panes.closed(batch_id, None if before is None else before - delay_us, now - delay_us)
+            final = finish(final) if finish else final
+            final.write.mode("overwrite").parquet(f"{out.result}/batch_id={batch_id}")
+
+    run_batches(stream, emit, out.checkpoint(), "append")
+    types = stream.select(*keys, F.col("ts").alias("window_end"), F.lit(0).cast("long").alias("cnt"))
+    schema = (finish(types) if finish else types).schema
+    return read_if_written(spark, out.result, schema)
 
 
 def _events(spark: SparkSession, source: str, table: str, files_per_batch, epoch="epoch_s", unit="s"):
@@ -179,40 +104,13 @@ def unique_visitors_stream(
     return spark.read.parquet(o.result)
 
 
-def _ranked_batches(path: str, group_cols: list[str], key: str, n: int):
-    """foreachBatch handler ranking each batch of final window counts into ``path``."""
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        ranking = top_n(batch, group_cols, key, n)
-        ranking.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-
-    return handle
-
-
 def hot_items_stream(
     spark: SparkSession, source: str, out: str, files_per_batch: int | None = None, n: int = 5
 ) -> DataFrame:
-    """The hot item ranking over a stream, each window ranked once it is final.
-
-    Window counts are emitted once per window in append mode; each micro-batch
-    of final counts is ranked with the batch top-N and stored under its batch
-    id, so a replayed batch replaces its own output.
-    """
-    o = Output(out)
+    """The hot item ranking over a stream, each window ranked once it is final."""
     v = _views(_events(spark, source, "behavior_log", files_per_batch)).select("seq", "item_id", "ts")
-    counts = windows_of_records(v, "1 hour", "5 minutes").groupBy("item_id", "window").agg(F.count(F.lit(1)).alias("cnt"))
-    counts = counts.select("item_id", F.col("window.end").alias("window_end"), "cnt")
-    run_batches(counts, _ranked_batches(o.result, ["window_end"], "item_id", n), o.checkpoint(), "append")
-    return _read_batches(spark, o.result, ["window_end", "rank", "item_id", "cnt"])
-
-
-def _read_batches(spark: SparkSession, path: str, cols: list[str]) -> DataFrame:
-    try:
-        return spark.read.parquet(path).select(*cols)
-    except Exception as err:  # no batch produced a row yet
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return spark.createDataFrame([], ", ".join(f"{c} string" for c in cols))
-        raise
+    ranked = lambda counts: top_n(counts, ["window_end"], "item_id", n)
+    return pane_sliding_counts(v, ["item_id"], Output(out), slide="5 minutes", finish=ranked)
 
 
 def ad_clicks_by_province_stream(

@@ -184,3 +184,12 @@ def test_a_final_ranking_stores_each_view_in_one_pane(spark, tmp_path):
     land(spark, source, "behavior_log", [{"seq": i, "behavior": "pv", "item_id": i, "epoch_s": START + 10 * i} for i in range(9)])
     aggregates.hot_items_stream(spark, source, out)
     assert spark.read.parquet(f"{out}/panes").agg(F.count("*"), F.sum("n")).first() == (9, 9)
+
+
+def test_hot_urls_store_each_request_in_one_pane(spark, tmp_path):
+    source, out = str(tmp_path / "in"), str(tmp_path / "out")
+    line = "10.0.0.1 - - 03/11/2025:00:00:{:02} +0000 GET /{}"  # made up for the test
+    land(spark, source, "access_log", [{"line_id": i, "line": line.format(i, i % 2)} for i in range(10)])
+    got = rankings.hot_urls_stream(spark, source, out).groupBy().agg(F.max("cnt"), F.countDistinct("window_end")).first()
+    assert got == (5, 121)
+    assert spark.read.parquet(f"{out}/panes").agg(F.count("*"), F.sum("n")).first() == (4, 10)

@@ -10,7 +10,7 @@ from tidemark.operators.ranking import ranking_changelog, top_n
 from tidemark.sources.access import parse_access_log, requests
 from tidemark.sources.merged import MergedTable, read_if_written
 from tidemark.sources.tables import read_table_stream
-from tidemark.streaming.dedup import windows_of_records
+from tidemark.streaming.kept import Clock, Panes, first_deliveries
 from tidemark.streaming.runner import Output, run_batches
 
 CHANGES = "upto_seq long, is_add boolean, window_end timestamp, rank int, item_id long, cnt long"
@@ -22,16 +22,17 @@ def current_rankings(spark: SparkSession, path: str, key: str, key_type: str) ->
     return MergedTable(spark, path, schema, ["window_end"], "floor(unix_seconds(window_end) / 3600)")
 
 
-def rerank(rankings: MergedTable, counts: DataFrame, key: str, n: int, batch_id: int) -> tuple[DataFrame, DataFrame]:
-    """The rankings, before and after, of all windows in which ``counts`` has new counts.
-
-    Counts only rise. So what is among the first ``n`` now either was so before
-    or has a new count: the rest of the window needn't be read or kept.
-    """
-    windows = counts.select("window_end").distinct()
-    before = rankings.of_parts(rankings.parts_of(windows), batch_id).join(windows, "window_end", "left_semi")
-    stays = before.drop("rank").join(counts, ["window_end", key], "left_anti")
-    return before, top_n(stays.unionByName(counts.select("window_end", key, "cnt")), ["window_end"], key, n)
+def rerank(
+    rankings: MergedTable, panes: Panes, clock: Clock, rows: DataFrame, batch_id: int, n: int, hold_us: int
+) -> tuple[DataFrame, DataFrame]:
+    """Adds a micro-batch's rows and ranks again each window they change, unless event time closed it
+    ``hold_us`` ago; returns the rankings of these windows before and after (cached)."""
+    panes.add(rows, batch_id)
+    reached, _ = clock.advance(rows, batch_id)
+    counts = panes.changed(batch_id, None if reached is None else reached - hold_us)
+    after = top_n(counts, ["window_end"], panes.keys[0], n).persist()
+    before = rankings.of_parts(rankings.parts_of(after), batch_id)
+    return before.join(after.select("window_end").distinct(), "window_end", "left_semi"), after
 
 
 def hot_items_changes_stream(
@@ -49,20 +50,21 @@ def hot_items_changes_stream(
     o = Output(out)
     rankings = current_rankings(spark, o.table("rankings"), "item_id", "long")
     log = read_table_stream(spark, source, "behavior_log", files_per_batch).withColumn("ts", event_time("epoch_s"))
-    views = windows_of_records(log.where("behavior = 'pv'").select("seq", "item_id", "ts"), "1 hour", "5 minutes")
-    counts = views.groupBy("item_id", "window").agg(F.count("*").alias("cnt"), F.max("seq").alias("seq"))
+    views = log.where("behavior = 'pv'").select("seq", "item_id", "ts")
+    panes, clock = Panes(views, o.table("panes"), ["item_id"], "1 hour", "5 minutes"), Clock(spark, o.table("clock"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.select(F.col("window.end").alias("window_end"), "item_id", "cnt", "seq").persist()
-        upto = batch.agg(F.max("seq")).first()[0]
+        fresh = first_deliveries(batch, o.table("seen"), batch_id)
+        upto = fresh.agg(F.max("seq")).first()[0]
+        before, after = rerank(rankings, panes, clock, fresh, batch_id, n, duration_micros("1 second"))
+        fresh.unpersist()
         if upto is not None:
-            before, after = rerank(rankings, batch.drop("seq"), "item_id", n, batch_id)
             changes = ranking_changelog(before, after).select(F.lit(upto).alias("upto_seq"), "*")
             changes.write.mode("overwrite").parquet(f"{o.result}/batch_id={batch_id}")
             rankings.merge(after, batch_id)
-        batch.unpersist()
+        after.unpersist()
 
-    run_batches(counts, publish, o.checkpoint(), "update")
+    run_batches(views, publish, o.checkpoint(), "append")
     return read_if_written(spark, o.result, f"{CHANGES}, batch_id long").drop("batch_id")
 
 
@@ -72,22 +74,19 @@ def hot_urls_stream(
 ) -> DataFrame:
     """The hot URL rankings over a stream of access log files, revised while late lines count.
 
-    Counts per (url, window) stay open until event time passes the window's end
-    by ``delay + lateness``. Each micro-batch ranks the windows it touched again.
+    A window takes lines until event time passes its end by ``delay + lateness``.
+    Each micro-batch ranks the windows it touched again.
     """
     o = Output(out)
     rankings = current_rankings(spark, o.table("rankings"), "url", "string")
-    lines = requests(parse_access_log(read_table_stream(spark, source, "access_log", files_per_batch)))
-    hold = duration_micros(delay) + duration_micros(lateness)
-    window = F.window("ts", "10 minutes", "5 seconds")
-    counts = lines.select("url", "ts").withWatermark("ts", f"{hold} microseconds").groupBy("url", window).count()
+    lines = requests(parse_access_log(read_table_stream(spark, source, "access_log", files_per_batch))).select("url", "ts")
+    panes, clock = Panes(lines, o.table("panes"), ["url"], "10 minutes", "5 seconds"), Clock(spark, o.table("clock"))
+    hold_us = duration_micros(delay) + duration_micros(lateness)
 
     def revise(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.select("url", F.col("window.end").alias("window_end"), F.col("count").alias("cnt")).persist()
-        if not batch.isEmpty():
-            _, after = rerank(rankings, batch, "url", n, batch_id)
-            rankings.merge(after, batch_id)
-        batch.unpersist()
+        _, after = rerank(rankings, panes, clock, batch, batch_id, n, hold_us)
+        rankings.merge(after, batch_id)
+        after.unpersist()
 
-    run_batches(counts, revise, o.checkpoint(), "update")
+    run_batches(lines, revise, o.checkpoint(), "append")
     return rankings.read()

@@ -193,3 +193,13 @@ def test_hot_urls_store_each_request_in_one_pane(spark, tmp_path):
     got = rankings.hot_urls_stream(spark, source, out).groupBy().agg(F.max("cnt"), F.countDistinct("window_end")).first()
     assert got == (5, 121)
     assert spark.read.parquet(f"{out}/panes").agg(F.count("*"), F.sum("n")).first() == (4, 10)
+
+
+def test_clicks_of_many_users_are_numbered_together(spark, tmp_path):
+    source, out, n = str(tmp_path / "in"), str(tmp_path / "out"), 40_000
+    clicks = spark.range(n).selectExpr("id AS seq", "id AS user_id", "1L AS ad_id", "'p' AS province", f"{START} + id % 60 AS epoch_s")
+    clicks.coalesce(1).write.parquet(source)
+    start = time.monotonic()
+    jobs.capped_ad_clicks_stream(spark, source, out)
+    assert spark.read.parquet(f"{out}/numbering/result").where("kind = 'click'").count() == n
+    assert time.monotonic() - start < 40, "a call for each user takes over a minute"

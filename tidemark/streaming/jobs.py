@@ -21,18 +21,12 @@ from tidemark.streaming.dedup import drop_redeliveries
 from tidemark.streaming.runner import Output, run, run_batches
 
 
-def _events(spark, source, table, files_per_batch, delay):
-    s = read_table_stream(spark, source, table, files_per_batch)
-    return drop_redeliveries(s.withColumn("ts", event_time("epoch_s")), "seq", "ts", delay)
+def _records(spark, source, table, files_per_batch):
+    return read_table_stream(spark, source, table, files_per_batch).withColumn("ts", event_time("epoch_s"))
 
 
-def _detect(events, keys, detector, schema, fields, out: Output, route_by=None):
-    """Runs ``detector``; returns its table and what follows from the log's last events, which time hasn't passed yet."""
-    spark = events.sparkSession
-    detected = stateful.ordered_stream(events, keys, detector, schema, fields, delay=None)
-    run(detected, out.result, out.checkpoint(), partition_by=[route_by] if route_by else None)
-    written = spark.read.schema(schema).parquet(out.result).select(*detector.columns)
-    return written.unionByName(stateful.undecided(spark, out.checkpoint(), detector, schema))
+def _events(spark, source, table, files_per_batch, delay):
+    return drop_redeliveries(_records(spark, source, table, files_per_batch), "seq", "ts", delay)
 
 
 _PAIRS = "user_id long, first_seq long, first_ts timestamp, last_seq long, last_ts timestamp"
@@ -41,59 +35,64 @@ _PAIRS = "user_id long, first_seq long, first_ts timestamp, last_seq long, last_
 def login_fail_pairs_stream(spark: SparkSession, source: str, out: str, files_per_batch=None,
                             interval: str = "2 seconds", delay: str = "5 seconds") -> DataFrame:
     """Alerts on a failed login directly after a failed login at most 2 s earlier."""
-    e = _events(spark, source, "login_events", files_per_batch, delay).withColumn("_fail", is_failure())
+    e = _records(spark, source, "login_events", files_per_batch).withColumn("_fail", is_failure())
     det = stateful.FailPairs(duration_micros(interval))
-    return _detect(e, ["user_id"], det, _PAIRS, ["_fail"], Output(out))
+    return stateful.detect(e, ["user_id"], det, _PAIRS, ["_fail"], Output(out), delay)
 
 
 def login_fail_strict_pairs_stream(spark: SparkSession, source: str, out: str, files_per_batch=None,
                                    within: str = "2 seconds", delay: str = "5 seconds") -> DataFrame:
     """Pattern: a failed login directly followed by another less than 2 s later."""
-    e = _events(spark, source, "login_events", files_per_batch, delay).withColumn("_fail", is_failure())
+    e = _records(spark, source, "login_events", files_per_batch).withColumn("_fail", is_failure())
     det = stateful.FailPairs(duration_micros(within), strict=True)
-    return _detect(e, ["user_id"], det, _PAIRS, ["_fail"], Output(out))
+    return stateful.detect(e, ["user_id"], det, _PAIRS, ["_fail"], Output(out), delay)
 
 
 def login_fail_consecutive_stream(spark: SparkSession, source: str, out: str, files_per_batch=None,
                                   times: int = 2, within: str = "5 seconds",
                                   delay: str = "5 seconds") -> DataFrame:
     """Pattern: ``times`` consecutive failed logins of one account within 5 s."""
-    e = _events(spark, source, "login_events", files_per_batch, delay).withColumn("_fail", is_failure())
+    e = _records(spark, source, "login_events", files_per_batch).withColumn("_fail", is_failure())
     det = stateful.FailRuns(times, duration_micros(within))
-    return _detect(e, ["user_id"], det, _PAIRS + ", match_count int", ["_fail"], Output(out))
+    return stateful.detect(e, ["user_id"], det, _PAIRS + ", match_count int", ["_fail"], Output(out), delay)
 
 
 def login_fail_bursts_stream(spark: SparkSession, source: str, out: str, files_per_batch=None,
                              interval: str = "2 seconds", delay: str = "5 seconds") -> DataFrame:
     """Failed-login bursts per account, each reported when event time passes its end."""
-    e = _events(spark, source, "login_events", files_per_batch, delay).withColumn("_fail", is_failure())
+    e = _records(spark, source, "login_events", files_per_batch).withColumn("_fail", is_failure())
     det = stateful.FailBursts(duration_micros(interval))
     schema = "user_id long, first_ts timestamp, last_ts timestamp, fail_count long"
-    return _detect(e, ["user_id"], det, schema, ["_fail"], Output(out))
+    return stateful.detect(e, ["user_id"], det, schema, ["_fail"], Output(out), delay)
 
 
 def address_fail_bursts_stream(spark: SparkSession, source: str, out: str, files_per_batch=None,
                                interval: str = "2 seconds", delay: str = "5 seconds") -> DataFrame:
     """Failed-login bursts from one address, across accounts, as they end."""
-    e = _events(spark, source, "login_events", files_per_batch, delay)
-    e = e.where(F.col("ip").isNotNull()).withColumn("_fail", is_failure())
+    e = _records(spark, source, "login_events", files_per_batch)
+    e = e.withColumn("_fail", is_failure())
     det = stateful.FailBursts(duration_micros(interval), key_name="ip")
     schema = "ip string, first_ts timestamp, last_ts timestamp, fail_count long"
-    return _detect(e, ["ip"], det, schema, ["_fail"], Output(out))
+    return stateful.detect(e, ["ip"], det, schema, ["_fail"], Output(out), delay, where="ip IS NOT NULL")
+
+
+_CREATE_OR_PAY = "event_type IN ('create', 'pay')"
+_HAS_PAID = "event_type = 'pay' AND tx_id IS NOT NULL AND tx_id != ''"
 
 
 def order_timeout_pattern_stream(spark: SparkSession, source: str, out: str, files_per_batch=None,
                                  within: str = "15 minutes", delay: str = "1 second") -> DataFrame:
     """Orders paid within 15 minutes of creation, and timeouts, routed by status."""
-    e = _events(spark, source, "order_events", files_per_batch, delay)
-    e = e.where(F.col("event_type").isin("create", "pay")).select(
-        "order_id", "seq", "ts",
+    e = _records(spark, source, "order_events", files_per_batch)
+    e = e.select(
+        "order_id", "seq", "ts", "event_type",
         (F.col("event_type") == "create").alias("_first"),
         (F.col("event_type") == "pay").alias("_then"),
     )
     det = stateful.FollowedBy(duration_micros(within), ["order_id"])
     schema = "order_id long, first_seq long, first_ts timestamp, then_ts timestamp, status string"
-    got = _detect(e, ["order_id"], det, schema, ["_first", "_then"], Output(out), route_by="status")
+    got = stateful.detect(e, ["order_id"], det, schema, ["_first", "_then"], Output(out), delay,
+                          where=_CREATE_OR_PAY, route_by="status")
     return got.select(
         "order_id",
         F.col("first_seq").alias("create_seq"),
@@ -106,20 +105,18 @@ def order_timeout_pattern_stream(spark: SparkSession, source: str, out: str, fil
 def order_payment_status_stream(spark: SparkSession, source: str, out: str, files_per_batch=None,
                                 timeout: str = "15 minutes", delay: str = "1 second") -> DataFrame:
     """Order outcomes with timers for unpaid orders, routed by status."""
-    e = _events(spark, source, "order_events", files_per_batch, delay)
-    e = e.where(F.col("event_type").isin("create", "pay")).select(
-        "order_id", "seq", "ts", (F.col("event_type") == "create").alias("_create")
+    e = _records(spark, source, "order_events", files_per_batch)
+    e = e.select(
+        "order_id", "seq", "ts", "event_type", (F.col("event_type") == "create").alias("_create")
     )
     det = stateful.PaymentStatus(duration_micros(timeout))
     schema = "event_seq long, order_id long, create_ts timestamp, pay_ts timestamp, status string"
-    return _detect(e, ["order_id"], det, schema, ["_create"], Output(out), route_by="status")
+    return stateful.detect(e, ["order_id"], det, schema, ["_create"], Output(out), delay,
+                           where=_CREATE_OR_PAY, route_by="status")
 
 
 def _pays(spark, source, files_per_batch, delay):
-    e = _events(spark, source, "order_events", files_per_batch, delay)
-    return e.where(
-        (F.col("event_type") == "pay") & F.col("tx_id").isNotNull() & (F.col("tx_id") != "")
-    )
+    return _events(spark, source, "order_events", files_per_batch, delay).where(_HAS_PAID)
 
 
 def pay_receipt_join_stream(spark: SparkSession, orders_source: str, receipts_source: str, out: str,
@@ -155,19 +152,23 @@ def pay_receipt_reconcile_stream(spark: SparkSession, orders_source: str, receip
                                  after: str = "5 seconds", delay: str = "1 second",
                                  horizon: str = "1 day") -> DataFrame:
     """One-to-one reconciliation over both logs; payments wait 5 s, receipts 3 s."""
-    p = _pays(spark, orders_source, files_per_batch, delay).select(
+    p = _records(spark, orders_source, "order_events", files_per_batch).select(
         "tx_id", "seq", "ts", F.lit(True).alias("_is_pay"), "order_id",
-        F.lit(None).cast("string").alias("pay_channel"),
+        F.lit(None).cast("string").alias("pay_channel"), F.coalesce(F.expr(_HAS_PAID), F.lit(False)).alias("_counts"),
     )
-    r = _events(spark, receipts_source, "receipts", files_per_batch, delay).select(
+    r = _records(spark, receipts_source, "receipts", files_per_batch).select(
         "tx_id", "seq", "ts", F.lit(False).alias("_is_pay"),
-        F.lit(None).cast("long").alias("order_id"), "pay_channel",
+        F.lit(None).cast("long").alias("order_id"), "pay_channel", F.lit(True).alias("_counts"),
     )
     det = stateful.Reconcile(duration_micros(before), duration_micros(after), duration_micros(horizon))
     schema = ("tx_id string, status string, order_id long, pay_ts timestamp, pay_channel string, "
               "receipt_ts timestamp")
-    return _detect(p.unionByName(r), ["tx_id"], det, schema, ["_is_pay", "order_id", "pay_channel"],
-                   Output(out), route_by="status")
+    return stateful.detect(p.unionByName(r), ["tx_id"], det, schema, ["_is_pay", "order_id", "pay_channel"],
+                           Output(out), delay, where="_counts", log="_is_pay", logs=2, route_by="status")
+
+
+_NUMBERED = ("user_id long, ad_id long, day_no long, seq long, province string, ts timestamp, click_no long, "
+             "kind string, batch_id long")
 
 
 def capped_ad_clicks_stream(spark: SparkSession, source: str, out: str, files_per_batch=None,
@@ -180,22 +181,16 @@ def capped_ad_clicks_stream(spark: SparkSession, source: str, out: str, files_pe
     has its own watermark, so the sliding windows wait for event time alone.
     """
     o = Output(out)
-    # Clicks are numbered per day, so one that is hours late still takes its number.
-    held = f"{duration_micros('1 day') + duration_micros(delay)} microseconds"
-    c = _events(spark, source, "ad_clicks", files_per_batch, held)
-    numbered = stateful.number_clicks_stream(c, max_clicks)
-    run(numbered, o.table("numbered"), o.checkpoint("numbered"), partition_by=["kind"])
-    passed = (
-        spark.readStream.schema(numbered.schema).parquet(o.table("numbered"))
-        .where(F.col("kind") == "click")
-        .select("seq", "province", "ts")
-    )
-    return pane_sliding_counts(passed, ["province"], Output(o.table("counted")), delay=delay)
+    numbering = Output(o.table("numbering"))
+    clicks = _records(spark, source, "ad_clicks", files_per_batch).select("user_id", "ad_id", "seq", "province", "ts")
+    stateful.number_clicks_stream(clicks, numbering, max_clicks)
+    passed = spark.readStream.schema(_NUMBERED).parquet(numbering.result).where("kind = 'click'")
+    return pane_sliding_counts(passed.select("seq", "province", "ts"), ["province"], Output(o.table("counted")), delay=delay)
 
 
 def blacklist_warnings(spark: SparkSession, out: str) -> DataFrame:
     """The warnings written by ``capped_ad_clicks_stream``: ``user_id, ad_id, day, ts``."""
-    w = spark.read.parquet(Output(out).table("numbered")).where(F.col("kind") == "warning")
+    w = spark.read.schema(_NUMBERED).parquet(Output(Output(out).table("numbering")).result).where("kind = 'warning'")
     return w.select("user_id", "ad_id", F.date_from_unix_date(F.col("day_no").cast("int")).alias("day"), "ts")
 
 

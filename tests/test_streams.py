@@ -203,3 +203,10 @@ def test_clicks_of_many_users_are_numbered_together(spark, tmp_path):
     jobs.capped_ad_clicks_stream(spark, source, out)
     assert spark.read.parquet(f"{out}/numbering/result").where("kind = 'click'").count() == n
     assert time.monotonic() - start < 40, "a call for each user takes over a minute"
+
+
+def test_ranking_changes_store_each_view_in_one_pane(spark, tmp_path):
+    source, out = str(tmp_path / "in"), str(tmp_path / "out")
+    land(spark, source, "behavior_log", [{"seq": i, "behavior": "pv", "item_id": i, "epoch_s": START + 10 * i} for i in range(9)])
+    rankings.hot_items_changes_stream(spark, source, out)
+    assert spark.read.parquet(f"{out}/panes").agg(F.count("*"), F.sum("n")).first() == (9, 9)

@@ -210,3 +210,15 @@ def test_ranking_changes_store_each_view_in_one_pane(spark, tmp_path):
     land(spark, source, "behavior_log", [{"seq": i, "behavior": "pv", "item_id": i, "epoch_s": START + 10 * i} for i in range(9)])
     rankings.hot_items_changes_stream(spark, source, out)
     assert spark.read.parquet(f"{out}/panes").agg(F.count("*"), F.sum("n")).first() == (9, 9)
+
+
+def test_many_transactions_are_reconciled_together(spark, tmp_path):
+    orders, receipts, out, n = *(str(tmp_path / d) for d in ("orders", "receipts", "out")), 40_000
+    rows = spark.range(n).selectExpr(
+        "id AS seq", "id AS order_id", "'pay' AS event_type", "'card' AS pay_channel", "concat('t', id) AS tx_id", f"{START} + id % 60 AS epoch_s")
+    rows.coalesce(1).write.parquet(orders)
+    rows.coalesce(1).write.parquet(receipts)
+    start = time.monotonic()
+    got = jobs.pay_receipt_reconcile_stream(spark, orders, receipts, out)
+    assert {r["status"]: r["count"] for r in got.groupBy("status").count().collect()} == {"matched": n}
+    assert time.monotonic() - start < 40, "a call for each transaction takes over a minute"

@@ -182,7 +182,7 @@ def test_clicks_that_are_hours_late_still_reach_the_cap(spark, tmp_path):
 def test_a_final_ranking_stores_each_view_in_one_pane(spark, tmp_path):
     source, out = str(tmp_path / "in"), str(tmp_path / "out")
     land(spark, source, "behavior_log", [{"seq": i, "behavior": "pv", "item_id": i, "epoch_s": START + 10 * i} for i in range(9)])
-    aggregates.hot_items_stream(spark, source, out)
+    assert aggregates.hot_items_stream(spark, source, out).columns == ["window_end", "rank", "item_id", "cnt"]
     assert spark.read.parquet(f"{out}/panes").agg(F.count("*"), F.sum("n")).first() == (9, 9)
 
 

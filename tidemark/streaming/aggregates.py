@@ -61,7 +61,7 @@ def pane_sliding_counts(
     run_batches(stream, emit, out.checkpoint(), "append")
     types = stream.select(*keys, F.col("ts").alias("window_end"), F.lit(0).cast("long").alias("cnt"))
     schema = (finish(types) if finish else types).schema
-    return read_if_written(spark, out.result, schema)
+    return read_if_written(spark, out.result, schema).select(*schema.names)
 
 
 def _events(spark: SparkSession, source: str, table: str, files_per_batch, epoch="epoch_s", unit="s"):

@@ -222,3 +222,20 @@ def test_many_transactions_are_reconciled_together(spark, tmp_path):
     got = jobs.pay_receipt_reconcile_stream(spark, orders, receipts, out)
     assert {r["status"]: r["count"] for r in got.groupBy("status").count().collect()} == {"matched": n}
     assert time.monotonic() - start < 40, "a call for each transaction takes over a minute"
+
+
+def test_a_few_transactions_are_reconciled_in_few_tasks(spark, tmp_path):
+    partitions = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(partitions)
+    orders, receipts, out = (str(tmp_path / d) for d in ("orders", "receipts", "out"))
+    land(spark, orders, "order_events", [
+        {"seq": i, "order_id": i, "event_type": "pay", "tx_id": f"t{i}", "epoch_s": START + i} for i in range(60)
+    ])
+    land(spark, receipts, "receipts", [{"seq": i, "tx_id": f"t{i}", "epoch_s": START + i} for i in range(60)])
+    spark.conf.set(partitions, "50")
+    try:
+        got = jobs.pay_receipt_reconcile_stream(spark, orders, receipts, out).collect()
+    finally:
+        spark.conf.set(partitions, before)
+    assert sorted(r["order_id"] for r in got) == list(range(60)) and {r["status"] for r in got} == {"matched"}
+    assert len(list((tmp_path / "out" / "result").rglob("*.parquet"))) <= 4

@@ -137,12 +137,24 @@ def read_table_stream(
     return reader.parquet(path)
 
 
-def distinct_records(df: DataFrame, key: str | None = "seq") -> DataFrame:
+def tasks_for(df: DataFrame, rows: int = 500_000) -> int:
+    """How many tasks share ``df`` at about ``rows`` rows each.
+
+    Spark sizes tasks by compressed bytes, and tens of millions of narrow rows fit
+    in the bytes of one task.
+    """
+    return max(1, -(-df.count() // rows))
+
+
+def distinct_records(df: DataFrame, key: str | None = "seq", tasks: int | None = None) -> DataFrame:
     """Keep one row per ``key``; copies of a record are exact, so any row will do.
 
+    With ``tasks``, records are dealt out to so many tasks before any is held in
+    memory to be compared.
+
     On a stream this keeps every seen key in state; streams use
     ``streaming.dedup.drop_redeliveries`` instead, which bounds it by event time.
     """
     if key is None:
         return df
-    return df.dropDuplicates([key])
+    return (df.repartition(tasks, key) if tasks else df).dropDuplicates([key])

@@ -16,8 +16,11 @@ from pyspark.sql import functions as F
 from tidemark.functions.time import duration_micros, floor_to, micros
 from tidemark.operators.windows import windowed_count
 from tidemark.sources.merged import read_if_written
+from tidemark.sources.tables import distinct_records, tasks_for
 
 HOUR_US = 3_600_000_000
+#: Records of a micro-batch that one task compares with earlier ones.
+RECORDS_PER_TASK = 100_000
 
 
 @dataclass
@@ -76,7 +79,9 @@ def first_deliveries(batch: DataFrame, path: str, batch_id: int, key: str = "seq
     blocks = [r[0] for r in batch.select(block).distinct().collect()]
     seen = read_if_written(batch.sparkSession, path, f"{key} long, block long, batch_id long")
     seen = seen.where(F.col("block").isin(blocks) & (F.col("batch_id") < batch_id))
-    fresh = batch.dropDuplicates([key]).join(seen.select(key), key, "left_anti").persist()
+    # Spark doesn't size the tasks of a cached table by their data.
+    records = distinct_records(batch, key, tasks_for(batch, RECORDS_PER_TASK))
+    fresh = records.join(seen.select(key), key, "left_anti").persist()
     (
         fresh.select(key, block.alias("block"), F.lit(batch_id).cast("long").alias("batch_id"))
         .repartition("block")

@@ -59,10 +59,26 @@ def run_batches(
 
     ``handle`` must be idempotent per ``batch_id``: a batch is replayed after a
     failure between its write and the checkpoint commit.
+
+    Spark turns adaptive execution off for streams, since state must stay in its
+    partitions. What ``handle`` does with a batch keeps no state there, so it runs
+    with the caller's setting, in tasks sized by their data.
     """
+    name = "spark.sql.adaptive.enabled"
+    wanted = stream.sparkSession.conf.get(name)
+
+    def adaptively(batch: DataFrame, batch_id: int) -> None:
+        conf = batch.sparkSession.conf
+        before = conf.get(name)
+        conf.set(name, wanted)
+        try:
+            handle(batch, batch_id)
+        finally:
+            conf.set(name, before)
+
     (
         stream.writeStream.outputMode(output_mode)
-        .foreachBatch(handle)
+        .foreachBatch(adaptively)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from tidemark.operators import logins, traffic
 from tidemark.operators.grouped import map_sorted_groups
 from tidemark.operators.patterns import match_run_then, match_strict_sequence
+from tidemark.operators.ranking import top_n
 from tidemark.operators.sequence import nearest, prior_max, running_count
 from tidemark.operators.windows import windowed_count
+from tidemark.sources.tables import distinct_records, tasks_for
 
 BASE = 1_762_128_000
 
@@ -222,3 +224,21 @@ def test_bursts_of_any_least_size_match_a_walk(spark):
         assert sizes and sizes == sorted(b[3] for b in brute_bursts(rows) if b[3] >= least)
     with pytest.raises(ValueError):
         logins.login_fail_bursts(frame(spark, rows), min_fails=1)
+
+
+def test_leaving_out_small_counts_keeps_every_ranking(spark):
+    rng = random.Random(3)
+    # Windows of a few items, of many with equal counts, and of mixed counts.
+    rows = [(w, i, rng.choice([1, 1, w + 1, rng.randrange(1, 50)])) for w, size in enumerate([1, 4, 5, 300, 900]) for i in range(size)]
+    rows += [(9, i, 7) for i in range(500)]
+    counts = spark.createDataFrame(rows, "w int, item long, cnt long")
+    ranked = lambda **kw: sorted(map(tuple, top_n(counts, ["w"], "item", 5, **kw).collect()))
+    assert ranked(few_groups=True) == ranked()
+
+
+def test_tasks_follow_the_rows(spark):
+    ids = spark.range(1_200_000).withColumnRenamed("id", "seq")
+    assert tasks_for(ids) == 3 and tasks_for(ids.limit(0)) == 1
+    twice = ids.limit(1000).union(ids.limit(1000))
+    dealt = distinct_records(twice, "seq", 7)
+    assert dealt.count() == 1000 and dealt.rdd.getNumPartitions() == 7

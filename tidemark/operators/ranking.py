@@ -6,6 +6,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _contenders(counts: DataFrame, group_cols: list[str], key: str, n: int, count_col: str) -> DataFrame:
+    """The rows of ``counts`` that can be among the ``n`` largest of their group, ties included.
+
+    The keys are dealt into shares. The best counts of ``n`` shares belong to ``n``
+    different keys, so no row below all of them gets a rank.
+    """
+    share = F.pmod(F.xxhash64(key), F.lit(16 * n)).alias("_share")
+    best = counts.groupBy(*group_cols, share).agg(F.max(count_col).alias("_best"))
+    nth = F.get(F.sort_array(F.collect_list("_best"), asc=False), F.lit(n - 1))
+    least = best.groupBy(*group_cols).agg(F.coalesce(nth, F.lit(0)).alias("_least"))
+    return counts.join(F.broadcast(least), group_cols).where(F.col(count_col) >= F.col("_least")).drop("_least")
+
+
 def top_n(
     counts: DataFrame,
     group_cols: list[str],
@@ -13,13 +26,18 @@ def top_n(
     n: int = 5,
     count_col: str = "cnt",
     rank_col: str = "rank",
+    few_groups: bool = False,
 ) -> DataFrame:
     """The ``n`` largest counts of each group, ranked 1..n without gaps.
 
     Order is count descending, then ``key`` ascending, so ties are stable.
     Spark plans this as a partial window group limit before the shuffle, so
-    only ``n`` rows per group and partition move.
+    only ``n`` rows per group and partition move. That limit sorts all counts;
+    with ``few_groups``, for groups without nulls that fit in memory, such as
+    windows, counts too small for any rank are left out before.
     """
+    if few_groups:
+        counts = _contenders(counts, group_cols, key, n, count_col)
     w = Window.partitionBy(*group_cols).orderBy(
         F.col(count_col).desc(), F.col(key).asc()
     )

@@ -16,7 +16,7 @@ from tidemark.functions.time import duration_micros, local_day
 from tidemark.operators.ranking import top_n
 from tidemark.operators.sequence import running_count
 from tidemark.operators.windows import tumbling_window_end, windowed_count
-from tidemark.sources.tables import distinct_records
+from tidemark.sources.tables import distinct_records, tasks_for
 
 VIEW = "pv"
 
@@ -57,11 +57,13 @@ def item_view_counts(
 ) -> DataFrame:
     """Views per item in sliding windows: ``item_id, window_end, cnt``."""
     cols = ["item_id", "ts"] + ([dedup_key] if dedup_key else [])
-    v = distinct_records(views(df).select(*cols), dedup_key)
+    v = views(df).select(*cols)
+    tasks = tasks_for(v)
+    v = distinct_records(v, dedup_key, tasks)
     if not_before is not None:
         v = v.withColumn("_nb", F.col(not_before) if isinstance(not_before, str) else not_before)
     return windowed_count(
-        v, ["item_id"], "ts", size, slide, not_before="_nb" if not_before is not None else None
+        v, ["item_id"], "ts", size, slide, not_before="_nb" if not_before is not None else None, tasks=tasks
     )
 
 
@@ -74,7 +76,7 @@ def hot_items(
 ) -> DataFrame:
     """The ``n`` most viewed items per sliding window: ``window_end, rank, item_id, cnt``."""
     counts = item_view_counts(df, size, slide, dedup_key)
-    return top_n(counts, ["window_end"], "item_id", n)
+    return top_n(counts, ["window_end"], "item_id", n, few_groups=True)
 
 
 def hot_items_by_category(
@@ -92,8 +94,9 @@ def hot_items_by_category(
     """
     cols = ["category_id", "item_id", "ts"] + ([dedup_key] if dedup_key else [])
     v = views(df).where(F.col("category_id").isNotNull()).select(*cols)
+    tasks = tasks_for(v)
     counts = windowed_count(
-        distinct_records(v, dedup_key), ["category_id", "item_id"], "ts", size, slide
+        distinct_records(v, dedup_key, tasks), ["category_id", "item_id"], "ts", size, slide, tasks=tasks
     )
     return top_n(counts, ["category_id", "window_end"], "item_id", n)
 
@@ -158,7 +161,8 @@ def page_views_and_visitors(
     df: DataFrame, size: str = "1 hour", dedup_key: str = "seq"
 ) -> DataFrame:
     """Views and exact unique visitors side by side: ``window_end, pv, uv``."""
-    v = distinct_records(views(df).select(dedup_key, "user_id", "ts"), dedup_key)
+    v = views(df).select(dedup_key, "user_id", "ts")
+    v = distinct_records(v, dedup_key, tasks_for(v))
     return v.groupBy(tumbling_window_end("ts", size).alias("window_end")).agg(
         F.count(F.lit(1)).alias("pv"), F.count_distinct("user_id").alias("uv")
     )

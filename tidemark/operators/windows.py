@@ -39,10 +39,13 @@ def windowed_count(
     end_col: str = "window_end",
     not_before: str | Column | None = None,
     weight: str | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Rows per key and window: ``keys + [window_end, cnt]``.
 
-    With ``weight``, each row counts that many times (pre-counted rows).
+    With ``weight``, each row counts that many times (pre-counted rows). With
+    ``tasks``, so many tasks spell out the sliding windows, which can be many
+    times the rows that they come from.
 
     ``slide=None`` gives tumbling windows. ``not_before``, a timestamp column,
     excludes a row from every window ending at or before it; it expresses
@@ -98,6 +101,8 @@ def windowed_count(
     # by the time span over the pane length, however many events it has.
     # Several steps may share a time; only the last of them carries the full
     # sum and the distance to the next time, the others span nothing.
+    if tasks:
+        steps = steps.repartition(tasks, *keys)
     w = Window.partitionBy(*keys).orderBy("_at", "_d")
     segments = steps.select(
         *keys,

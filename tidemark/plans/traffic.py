@@ -20,7 +20,7 @@ from tidemark.operators.windows import windowed_count
 from tidemark.plans.common import deliver, events, raw
 from tidemark.sources.access import parse_access_log, quarantine_access_log, requests
 from tidemark.sources.merged import MergedTable
-from tidemark.sources.tables import distinct_records
+from tidemark.sources.tables import distinct_records, tasks_for
 
 # --- behaviour log --------------------------------------------------------
 
@@ -253,14 +253,15 @@ def hot_items_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     one first published; the ranking over all views is the revised one.
     """
     b = behavior(spark, data_dir)
-    v = distinct_records(traffic.views(b).select("seq", "item_id", "ts"), "seq")
-    v = prior_max(v, "seq", "ts", "prior_ts")
+    v = traffic.views(b).select("seq", "item_id", "ts")
+    tasks = tasks_for(v)
+    v = prior_max(distinct_records(v, "seq", tasks), "seq", "ts", "prior_ts")
     on_time = windowed_count(
-        v, ["item_id"], "ts", "1 hour", "5 minutes", not_before="prior_ts"
+        v, ["item_id"], "ts", "1 hour", "5 minutes", not_before="prior_ts", tasks=tasks
     )
-    everything = windowed_count(v, ["item_id"], "ts", "1 hour", "5 minutes")
-    previous = top_n(on_time, ["window_end"], "item_id", 5)
-    current = top_n(everything, ["window_end"], "item_id", 5)
+    everything = windowed_count(v, ["item_id"], "ts", "1 hour", "5 minutes", tasks=tasks)
+    previous = top_n(on_time, ["window_end"], "item_id", 5, few_groups=True)
+    current = top_n(everything, ["window_end"], "item_id", 5, few_groups=True)
     return ranking_changelog(previous, current)
 
 

@@ -16,6 +16,7 @@ from tidemark.sources.tables import SCHEMAS
 from tidemark.operators.traffic import hot_items
 from tidemark.sources.merged import MergedTable
 from tidemark.streaming import aggregates, jobs, rankings
+from tidemark.streaming.kept import Clock, Panes
 
 START = 1_762_128_000  # a full hour
 DAY = 86_400
@@ -239,3 +240,19 @@ def test_a_few_transactions_are_reconciled_in_few_tasks(spark, tmp_path):
         spark.conf.set(partitions, before)
     assert sorted(r["order_id"] for r in got) == list(range(60)) and {r["status"] for r in got} == {"matched"}
     assert len(list((tmp_path / "out" / "result").rglob("*.parquet"))) <= 4
+
+
+def test_a_micro_batch_holds_its_rankings_in_few_tasks(spark, tmp_path):
+    partitions = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(partitions)
+    views = spark.range(600).select(F.pmod("id", F.lit(90)).alias("item_id"), F.timestamp_seconds(F.lit(START) + F.col("id")).alias("ts"))
+    panes, clock = Panes(views, str(tmp_path / "panes"), ["item_id"], "1 hour", "5 minutes"), Clock(spark, str(tmp_path / "clock"))
+    current = rankings.current_rankings(spark, str(tmp_path / "rankings"), "item_id", "long")
+    spark.conf.set(partitions, "50")
+    try:
+        _, after = rankings.rerank(current, panes, clock, views, 0, 5, 0)
+        assert after.rdd.getNumPartitions() <= rankings.RANKING_TASKS
+        assert after.count() == 13 * 5
+        after.unpersist()
+    finally:
+        spark.conf.set(partitions, before)

@@ -48,7 +48,7 @@ class MergedTable:
 
     @property
     def columns(self) -> list[str]:
-        return [c for c in self._stored().columns if c not in ("part", "version")]
+        return StructType.fromDDL(self.schema).names
 
     def _newest(self, stored: DataFrame) -> DataFrame:
         """The rows of each part's newest version; the versions are read from the folders' names."""

@@ -120,8 +120,10 @@ class Panes:
     def _upto(self, batch_id: int) -> DataFrame:
         return read_if_written(self.spark, self.path, self.schema).where(F.col("batch_id") <= batch_id)
 
-    def _counts(self, panes: DataFrame) -> DataFrame:
-        return windowed_count(panes, self.keys, "pane_start", self.size, self.slide, weight="n")
+    def _counts(self, panes: DataFrame, sized: bool = False) -> DataFrame:
+        return windowed_count(
+            panes, self.keys, "pane_start", self.size, self.slide, weight="n", tasks=tasks_for(panes) if sized else None
+        )
 
     def closed(self, batch_id: int, after: int | None, upto: int) -> DataFrame:
         """Counts of the windows that end later than ``after`` and no later than ``upto``."""
@@ -144,4 +146,5 @@ class Panes:
         windows = added.select(F.explode(ends).alias("_end")).distinct().select(F.timestamp_micros("_end").alias("window_end"))
         if after is not None:
             windows = windows.where(micros("window_end") > F.lit(after))
-        return self._counts(panes.where(F.col("pane_hour").isin(sorted(hours)))).join(windows, "window_end", "left_semi")
+        counts = self._counts(panes.where(F.col("pane_hour").isin(sorted(hours))), sized=True)
+        return counts.join(windows, "window_end", "left_semi")

@@ -13,6 +13,8 @@ from tidemark.sources.tables import read_table_stream
 from tidemark.streaming.kept import Clock, Panes, first_deliveries
 from tidemark.streaming.runner import Output, run_batches
 
+#: Tasks that hold the rankings of a micro-batch, a few rows for each window.
+RANKING_TASKS = 8
 CHANGES = "upto_seq long, is_add boolean, window_end timestamp, rank int, item_id long, cnt long"
 
 
@@ -30,7 +32,8 @@ def rerank(
     panes.add(rows, batch_id)
     reached, _ = clock.advance(rows, batch_id)
     counts = panes.changed(batch_id, None if reached is None else reached - hold_us)
-    after = top_n(counts, ["window_end"], panes.keys[0], n).persist()
+    # Spark doesn't size the tasks of a cached table by their data.
+    after = top_n(counts, ["window_end"], panes.keys[0], n, few_groups=True).repartition(RANKING_TASKS, "window_end").persist()
     before = rankings.of_parts(rankings.parts_of(after), batch_id)
     return before.join(after.select("window_end").distinct(), "window_end", "left_semi"), after
 

@@ -5,6 +5,10 @@ from __future__ import annotations
 import random
 
 import corpus_pipeline
+import pyarrow as pa
+
+from tidemark.llm import packing
+from tidemark.llm.queries import tokenizer
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -39,3 +43,11 @@ def test_stages_take_an_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, "").count() == 0
+
+
+def test_texts_are_encoded_a_block_at_a_time(monkeypatch):
+    monkeypatch.setattr(packing.F, "arrow_udf", lambda kind: lambda function: function)
+    texts = pa.array(["made up " * 40_000] * 9)
+    found = list(packing.pieces_of(iter([texts]), tokenizer("byte_bpe_50k.json"), 1024))
+    assert sum(map(len, found)) == len(texts)
+    assert len(found) > 1, "all results of a batch are held at once"

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.blocks import blocks
 from tidemark.llm.components import connected_components
 from tidemark.llm.tables import broadcast_if_small, text_key, without, written
 from tidemark.llm.words import minwise, mix, shingles
@@ -43,7 +44,7 @@ def sketch(text: bytes) -> dict:
 def _sketches(text: Column) -> Column:
     @F.arrow_udf(_SKETCH)
     def sketches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+        for texts in (batch[part] for batch in batches for part in blocks(batch)):
             yield pa.array([sketch(t.as_py() or b"") for t in texts], _ARROW_SKETCH)
 
     return sketches(F.encode(text, "UTF-8"))
@@ -52,7 +53,7 @@ def _sketches(text: Column) -> Column:
 def _token_sets(text: Column) -> Column:
     @F.arrow_udf("array<bigint>")
     def tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+        for texts in (batch[part] for batch in batches for part in blocks(batch)):
             yield pa.array([shingles(t.as_py() or b"").view(np.int64) for t in texts], pa.list_(pa.int64()))
 
     return tokens(F.encode(text, "UTF-8"))

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tidemark.llm.blocks import blocks
 from tidemark.llm.bpe import byte_symbols
 from tidemark.llm.tables import written
 from tidemark.llm.words import Memo
@@ -67,7 +68,7 @@ def token_bytes(tokenizer_file: str) -> Callable[[str], bytes]:
         return array("I", ids).tobytes()
 
     first = Memo(encode, 10_000)
-    later = Memo(lambda part: encode(" " + part), 250_000)
+    later = Memo(lambda part: encode(" " + part), 100_000)
 
     def ids(text: str) -> bytes:
         parts = _LONE_SPACE.split(text) if _TWO_SPACES.search(text) or text[:1] == " " or text[-1:] == " " else text.split(" ")
@@ -83,7 +84,7 @@ def pieces_of(text: Column, tokenizer_file: str, length: int) -> Column:
     def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encode = token_bytes(tokenizer_file)
         end = array("I", [END_OF_DOCUMENT]).tobytes()
-        for texts in batches:
+        for texts in (batch[part] for batch in batches for part in blocks(batch)):
             rows = []
             for text in texts:
                 ids = encode(text.as_py() or "") + end

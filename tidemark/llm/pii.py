@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.blocks import blocks
 from tidemark.llm.spans import ARROW_SPANS, SPANS, Span, in_code_points, ordered
 from tidemark.llm.tables import broadcast_if_small, text_key, written
 
@@ -84,7 +85,7 @@ _ARROW_SEEN = pa.struct([
 def _seen(text: Column, window: int) -> Column:
     @F.arrow_udf(_SEEN)
     def seen(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+        for texts in (batch[part] for batch in batches for part in blocks(batch)):
             rows = []
             for value in texts:
                 raw = value.as_py() or b""
@@ -211,9 +212,11 @@ def sanitised(docs: DataFrame, **options: float) -> DataFrame:
     found = broadcast_if_small(written(found, "personal-data"), 100_000).alias("found")
 
     @F.arrow_udf("string")
-    def mask(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        rows = zip(texts.to_pylist(), spans.to_pylist(), strict=True)
-        return pa.array([masked(t, [Span(**s) for s in found]) if found else t for t, found in rows], pa.string())
+    def mask(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, spans in batches:
+            for part in blocks(texts):
+                rows = zip(texts[part].to_pylist(), spans[part].to_pylist(), strict=True)
+                yield pa.array([masked(t, [Span(**s) for s in found]) if found else t for t, found in rows], pa.string())
 
     same = F.col("docs.doc_id").eqNullSafe(F.col("found.doc_id")) & (text_key(F.col("docs.text")) == F.col("found.key"))
     joined = docs.alias("docs").join(found, same, "left")

@@ -70,6 +70,14 @@ def test_components_match_a_search(spark):
     assert components.connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
+def test_components_that_hang_on_one_node_take_one_pass(spark, monkeypatch):
+    steps = []
+    monkeypatch.setattr(components, "written", lambda df, name: steps.append(name) or df.localCheckpoint())
+    got = components.connected_components(spark.createDataFrame([(0, i) for i in range(1, 40)], "a long, b long"))
+    assert {tuple(r) for r in got.collect()} == {(i, 0) for i in range(40)}
+    assert steps == ["links", "least", "forest"]
+
+
 def test_top_k_matches_all_products(spark):
     random.seed(1)
     vectors = [(i, [random.uniform(-1, 1) for _ in range(6)]) for i in range(80)]

@@ -110,7 +110,7 @@ def _possible_links(sets: DataFrame, threshold: float) -> DataFrame:
             leaves = leaves.select("node", "id", "sketch").union(_tiles(crowded))
         members = F.collect_list(F.struct("id", "sketch")).alias("members")
         links = leaves.groupBy("node").agg(members).select(F.explode(_leaf_links(F.col("members"), least)).alias("link"))
-        found.append(written(links.select("link.*").distinct(), "possible-links"))
+        found.append(written(links.select("link.*"), "possible-links"))
         if level == LEVELS or crowded.isEmpty():
             break
         compared = written(_with_first(crowded), "compared-with-first")
@@ -197,15 +197,27 @@ def _near_other_parts(members: DataFrame, percent: int) -> DataFrame:
     return listed.join(shared.where("early AND one < other"), "token", "left_semi").select("id").distinct()
 
 
+def _held_by_pairs(pairs: DataFrame, parts: DataFrame) -> DataFrame:
+    """``id, cluster, part`` of the sets in clusters of several parts.
+
+    ``parts`` has the sets that links join, with their ``part``; any other set is a
+    part of its own. A cluster is what ``pairs`` that are no links hold together.
+    """
+    of_a, of_b = (parts.select(F.col("id").alias(end), F.col("part").alias(f"of_{end}")) for end in "ab")
+    ends = pairs.join(of_a, "a", "left").join(of_b, "b", "left").select(F.coalesce("of_a", "a").alias("a"), F.coalesce("of_b", "b").alias("b"))
+    clusters = connected_components(ends).select(F.col("node").alias("part"), F.col("root").alias("cluster"))
+    return written(clusters.join(parts, "part", "left").select(F.coalesce("id", "part").alias("id"), "cluster", "part"), "cluster-parts")
+
+
 def _missed_links(clusters: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
-    """Links between parts of a cluster that its strongest links left apart.
+    """Pairs ``(a, b)`` of parts of a cluster with a link that its strongest links left out.
 
     ``clusters`` has ``id, cluster, part``. Sets without enough rare tokens in
     common with another part can't have such a link. Of the others, all
     outside a cluster's main part meet all of the cluster, in tiles of
     ``BLOCK`` by ``BLOCK``.
     """
-    split = _split(clusters).where("all > 2").select("cluster")
+    split = clusters.groupBy("cluster").agg(F.count("*").alias("all")).where("all > 2").select("cluster")
     members = clusters.join(split, "cluster").join(tokens, "id")
     near = written(_near_other_parts(members, percent), "near-other-parts")
     clusters = written(clusters.join(near, "id", "left_semi"), "near-other-parts")
@@ -239,7 +251,7 @@ def _split(clusters: DataFrame) -> DataFrame:
 
 
 def _tile_links(members: list[dict], percent: int) -> list[dict]:
-    """One link from each set of the rest to each other part that it reaches."""
+    """The part of each set of the rest with each other part that it has a link to."""
     rest, every = [m for m in members if m["rest"]], [m for m in members if not m["rest"]]
     if not rest or not every:
         return []
@@ -250,8 +262,7 @@ def _tile_links(members: list[dict], percent: int) -> list[dict]:
     for m in rest:
         shared = np.bincount(owners[np.isin(tokens, np.array(m["tokens"], np.int64))], minlength=len(every))
         linked = np.flatnonzero(100 * shared >= percent * (sizes + len(m["tokens"]) - shared))
-        parts = {every[i]["part"]: every[i]["id"] for i in linked if every[i]["part"] != m["part"]}
-        out += [{"a": m["id"], "b": other} for other in parts.values()]
+        out += [{"a": m["part"], "b": other} for other in {every[i]["part"] for i in linked} - {m["part"]}]
     return out
 
 
@@ -293,21 +304,20 @@ def _found(docs: DataFrame, percent: int) -> DataFrame:
     sets = written(sets, "different-sets")
     pairs = _possible_links(sets.drop("first"), percent / 100)
 
-    clusters = connected_components(pairs)
-    clusters = written(clusters.select(F.col("node").alias("id"), F.col("root").alias("cluster")), "clusters")
     firsts = sets.select("id", "first.*")
-    wanted = broadcast_if_small(written(firsts.join(clusters, "id", "left_semi"), "clustered-documents"))
+    paired = pairs.select(F.explode(F.array("a", "b")).alias("id"))
+    wanted = broadcast_if_small(written(firsts.join(paired, "id", "left_semi"), "paired-documents"))
     texts = docs.select("doc_id", text_key(F.col("text")).alias("key"), "text").join(wanted, ["doc_id", "key"])
     tokens = written(texts.select("id", _token_sets(F.col("text")).alias("tokens")), "token-sets")
-    links = written(_confirmed(pairs, tokens, percent), "links")
-    found = written(connected_components(links), "parts")
-    part = found.select(F.col("node").alias("id"), F.col("root").alias("part"))
-    parts = clusters.join(part, "id", "left").select("id", "cluster", F.coalesce("part", "id").alias("part"))
-    missed = written(_missed_links(written(parts, "cluster-parts"), tokens, percent), "missed-links")
-    if not missed.isEmpty():
-        found = connected_components(links.union(missed))
-
-    rooted = firsts.join(found.select(F.col("node").alias("id"), "root"), "id", "left").withColumn("root", F.coalesce("root", "id"))
+    found = connected_components(_confirmed(pairs, tokens, percent))
+    parts = written(found.select(F.col("node").alias("id"), F.col("root").alias("part")), "parts")
+
+    rooted = firsts.join(parts, "id", "left").withColumn("root", F.coalesce("part", "id"))
+    clusters = _held_by_pairs(pairs, parts)
+    if not clusters.isEmpty():
+        joined = connected_components(_missed_links(clusters, tokens, percent))
+        joined = joined.select(F.col("node").alias("root"), F.col("root").alias("joined"))
+        rooted = rooted.join(joined, "root", "left").withColumn("root", F.coalesce("joined", "root"))
     smallest = rooted.groupBy("root").agg(F.min("doc_id").alias("component"))
     component = written(rooted.join(smallest, "root").select("id", "component"), "components")
     rows = read.join(component, "id", "left")

@@ -266,3 +266,29 @@ def test_sketched_visitors_are_close_to_the_exact_count(spark):
     near = {r["window_end"]: r["uv"] for r in jobs.unique_visitors_hll(spark, data_dir("sf0.001")).collect()}
     assert near.keys() == exact.keys()
     assert all(abs(near[k] - n) <= 0.15 * n + 2 for k, n in exact.items())
+
+
+@pytest.mark.parametrize("count", [traffic.hot_items_by_category])
+def test_views_are_counted_in_tasks_sized_by_their_number(spark, monkeypatch, count):
+    """Shuffles that Spark sizes by compressed bytes would let a task hold any number of views."""
+    monkeypatch.setattr(traffic, "tasks_for", lambda *_: 3)
+    log = spark.range(50).selectExpr(
+        "id AS seq", "id % 7 AS user_id", "id % 5 AS item_id", "1 AS category_id", "'pv' AS behavior", "timestamp_seconds(id * 400) AS ts"
+    )
+    plan = count(log)._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    of_views = [line for line in shuffles if "seq" in line or "_pane" in line or "item_id" in line or "user_id" in line or "category_id" in line]
+    assert len(of_views) >= 2 and all("REPARTITION_BY_NUM" in line for line in of_views)
+
+
+def test_category_rankings_where_spans_of_hours_meet(spark):
+    """Views just before and after an even hour share windows."""
+    at = [7190, 7200, 7210, 10790, 14399, 14400]
+    log = spark.createDataFrame([(i, 1, i % 2, t) for i, t in enumerate(at)], "seq long, category_id int, item_id long, s long")
+    got = traffic.hot_items_by_category(log.selectExpr("*", "'pv' AS behavior", "timestamp_seconds(s) AS ts"))
+    want = set()
+    for end in range(300, 20_000, 300):
+        counts = [(-sum(end - 3600 <= t < end for t in at[item::2]), item) for item in (0, 1)]
+        want |= {(end, rank, item, -n) for rank, (n, item) in enumerate(sorted(c for c in counts if c[0]), 1)}
+    rows = got.selectExpr("unix_seconds(window_end)", "rank", "item_id", "cnt").collect()
+    assert len(rows) == len(want) and {tuple(r) for r in rows} == want

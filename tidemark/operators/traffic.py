@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.hashing import bitmap_offset
-from tidemark.functions.time import duration_micros, local_day
+from tidemark.functions.time import duration_micros, local_day, micros
 from tidemark.operators.ranking import top_n
 from tidemark.operators.sequence import running_count
 from tidemark.operators.windows import tumbling_window_end, windowed_count
@@ -91,14 +91,23 @@ def hot_items_by_category(
     Each view counts under the category on its own row, so an item listed in
     two categories competes in both. Output: ``category_id, window_end, rank,
     item_id, cnt``.
+
+    The views that a category's windows of some hours cover are dealt to one task,
+    which counts and ranks them. The counts, many times the views, so never move.
     """
     cols = ["category_id", "item_id", "ts"] + ([dedup_key] if dedup_key else [])
     v = views(df).where(F.col("category_id").isNotNull()).select(*cols)
-    tasks = tasks_for(v)
-    counts = windowed_count(
-        distinct_records(v, dedup_key, tasks), ["category_id", "item_id"], "ts", size, slide, tasks=tasks
+    tasks = tasks_for(v, 250_000)
+    size_us = duration_micros(size)
+    span = F.lit(2 * size_us)
+    first, last = F.floor(micros("ts") / span), F.floor((micros("ts") + F.lit(size_us)) / span)
+    dealt = distinct_records(v, dedup_key, tasks).select(
+        "category_id", "item_id", "ts", F.explode(F.array_distinct(F.array(first, last))).alias("_span")
     )
-    return top_n(counts, ["category_id", "window_end"], "item_id", n)
+    dealt = dealt.repartition(tasks, "category_id", "_span")
+    counts = windowed_count(dealt, ["category_id", "_span", "item_id"], "ts", size, slide)
+    whole = counts.where(F.floor(micros("window_end") / span) == F.col("_span"))
+    return top_n(whole, ["category_id", "_span", "window_end"], "item_id", n).drop("_span")
 
 
 def hot_categories(

@@ -44,8 +44,8 @@ def windowed_count(
     """Rows per key and window: ``keys + [window_end, cnt]``.
 
     With ``weight``, each row counts that many times (pre-counted rows). With
-    ``tasks``, so many tasks spell out the sliding windows, which can be many
-    times the rows that they come from.
+    ``tasks``, for keys so many that counting hardly shortens the rows, so many
+    tasks count them and spell out the sliding windows.
 
     ``slide=None`` gives tumbling windows. ``not_before``, a timestamp column,
     excludes a row from every window ending at or before it; it expresses
@@ -78,9 +78,10 @@ def windowed_count(
         first_start = F.when(nb.isNull(), first_start).otherwise(
             F.greatest(first_start, first_allowed)
         )
-    panes = df.groupBy(*keys, pane.alias("_pane"), first_start.alias("_first")).agg(
-        tally.alias("_n")
-    )
+    placed = df.withColumns({"_pane": pane, "_first": first_start})
+    if tasks:
+        placed = placed.repartition(tasks, *keys, "_pane")
+    panes = placed.groupBy(*keys, "_pane", "_first").agg(tally.alias("_n"))
     # Each pane adds its count to the window ends first_end, first_end + slide,
     # ..., last_end: a +n step at first_end and a -n step one slide after
     # last_end. The running sum of the steps, per key in end order, is the

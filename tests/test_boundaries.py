@@ -268,7 +268,7 @@ def test_sketched_visitors_are_close_to_the_exact_count(spark):
     assert all(abs(near[k] - n) <= 0.15 * n + 2 for k, n in exact.items())
 
 
-@pytest.mark.parametrize("count", [traffic.item_view_counts, traffic.hot_items_by_category])
+@pytest.mark.parametrize("count", [traffic.item_view_counts, traffic.page_views_and_visitors, traffic.hot_items_by_category])
 def test_views_are_counted_in_tasks_sized_by_their_number(spark, monkeypatch, count):
     """Shuffles that Spark sizes by compressed bytes would let a task hold any number of views."""
     monkeypatch.setattr(traffic, "tasks_for", lambda *_: 3)

@@ -169,12 +169,18 @@ def unique_visitors(
 def page_views_and_visitors(
     df: DataFrame, size: str = "1 hour", dedup_key: str = "seq"
 ) -> DataFrame:
-    """Views and exact unique visitors side by side: ``window_end, pv, uv``."""
+    """Views and exact unique visitors side by side: ``window_end, pv, uv``.
+
+    Each visitor's views of a window are counted first, in tasks sized by the
+    views; those without a visitor are dealt out by their record key.
+    """
     v = views(df).select(dedup_key, "user_id", "ts")
-    v = distinct_records(v, dedup_key, tasks_for(v))
-    return v.groupBy(tumbling_window_end("ts", size).alias("window_end")).agg(
-        F.count(F.lit(1)).alias("pv"), F.count_distinct("user_id").alias("uv")
-    )
+    tasks = tasks_for(v)
+    nobody = F.when(F.col("user_id").isNull(), F.col(dedup_key)).alias("_nobody")
+    visitor = ["window_end", "user_id", "_nobody"]
+    v = distinct_records(v, dedup_key, tasks).select(tumbling_window_end("ts", size).alias("window_end"), "user_id", nobody)
+    visitors = v.repartition(tasks, *visitor).groupBy(*visitor).agg(F.count(F.lit(1)).alias("_n"))
+    return visitors.groupBy("window_end").agg(F.sum("_n").alias("pv"), F.count("user_id").alias("uv"))
 
 
 def _identified_views(df: DataFrame, cols: list[str]) -> DataFrame:
